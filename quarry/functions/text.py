@@ -35,13 +35,16 @@ def collapse_adjacent(arr: Column) -> Column:
 
 
 def count_overlapping_suffix(col, n: int = 2) -> Column:
-    """Earlier occurrences (overlaps included) of the last ``n`` characters; 0 when shorter than ``n``."""
+    """Earlier occurrences (overlaps included) of the last ``n`` characters; 0 when shorter than ``n``.
+
+    A zero-width lookahead for the quoted tail finds every start position,
+    overlapping ones included, in one linear regex scan; the tail's own
+    position is then subtracted.
+    """
     c = _c(col)
-    length = F.length(c)
     tail = F.right(c, F.lit(n))
-    hits = F.size(F.filter(F.sequence(F.lit(1), length - n),
-                           lambda i: F.substring(c, i, n) == tail))
-    return F.when(length > n, hits).otherwise(F.lit(0))
+    quoted = F.concat(F.lit("(?=\\Q"), F.replace(tail, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E)"))
+    return F.when(F.length(c) > n, (F.regexp_count(c, quoted) - 1).cast("int")).otherwise(F.lit(0))
 
 
 def replace_span(col, start: str, end: str, replacement: str) -> Column:

@@ -101,7 +101,9 @@ FROM text_lines
 
 def collapse_adjacent_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Per line, its words with consecutive repeats collapsed to one."""
-    return _lines(spark, base).select("path", "line_no", T.collapse_adjacent(T.words("value")).alias("tokens"))
+    # The words are projected once so the per-element comparison reads a materialised array.
+    words = _lines(spark, base).select("path", "line_no", T.words("value").alias("_w"))
+    return words.select("path", "line_no", T.collapse_adjacent(F.col("_w")).alias("tokens"))
 
 
 def count_overlapping_suffix(spark: SparkSession, base: str, n: int = 2) -> DataFrame:

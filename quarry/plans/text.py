@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as T
 from quarry.operators.ordering import global_position
+from quarry.session import run_dir
 from quarry.sources import read_lines, read_table
+from quarry.streaming import jobs, upsert
 
 LINES = "text_lines"
 
@@ -133,3 +135,10 @@ def case_blind_line_search(spark: SparkSession, base: str, needle: str = "ÉTÉ"
 CASE_BLIND_LINE_SEARCH_SQL = """
 SELECT path, line_no FROM text_lines WHERE contains(lower(replace(value, chr(304), 'i' || chr(775))), lower('ÉTÉ'))
 """
+
+
+def word_count_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Run the streaming word counts over the line files and return the kept counts table."""
+    work = work_dir or run_dir(spark, "word_count_stream")
+    jobs.word_counts(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob=f"{LINES}.parquet")
+    return upsert.read_table(spark, f"{work}/table").select("word", "count")

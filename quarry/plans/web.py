@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from quarry.functions.numbers import digits_int, parse_number
 from quarry.operators import pages as P
 from quarry.operators.ordering import global_position
+from quarry.session import run_dir
 from quarry.sources import read_table
+from quarry.streaming import jobs, upsert
 
 # Separators dropped before reading a quote number: white space, no-break
 # space, thousands commas, brackets and percent signs.
@@ -248,3 +250,17 @@ def car_price_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 1
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
     return records.groupBy("version").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "version", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+
+
+def car_pages_latest(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Run the streaming newest-fetch-per-URL upsert over the crawl files and return the kept table."""
+    work = work_dir or run_dir(spark, "car_pages_latest")
+    jobs.latest_pages(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob="car_pages.parquet")
+    return upsert.read_table(spark, f"{work}/table").select("url", "page_id", "fetched_at", "html")
+
+
+CAR_PAGES_LATEST_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at,
+       arg_max(html, (fetched_at, page_id)) AS html
+FROM car_pages WHERE status = 200 GROUP BY url
+"""

@@ -22,6 +22,7 @@ from quarry.operators.dependencies import (attribute_closure, check_keys, discov
                                            fd_violations)
 from quarry.operators.normalize import decompose, extract_entity, extract_facts
 from quarry.session import run_dir
+from quarry.streaming import jobs, upsert
 from quarry.sources import read_table
 
 SALES = "wine_sales"
@@ -589,3 +590,15 @@ def wine_key_discovery(spark: SparkSession, base: str, max_size: int = 3) -> Dat
     """All minimal keys of the distinct production rows with at most ``max_size`` columns."""
     rows = _stock(spark, base).select(*STOCK_COLUMNS).distinct()
     return discover_keys(spark, rows, STOCK_COLUMNS, max_size)
+
+
+def daily_sales_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Run the streaming per-day, per-region totals over the ledger files and return the kept table."""
+    work = work_dir or run_dir(spark, "daily_sales_stream")
+    jobs.daily_sales_totals(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob=f"{SALES}.parquet")
+    return upsert.read_table(spark, f"{work}/table").select("dates", "region", "n_sales", "bottles")
+
+
+DAILY_SALES_STREAM_SQL = """
+SELECT dates, region, count(*) AS n_sales, CAST(sum(qte) AS BIGINT) AS bottles FROM wine_sales GROUP BY dates, region
+"""

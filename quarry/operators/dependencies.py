@@ -55,14 +55,22 @@ def is_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .agg(F.coalesce(F.max("_n") <= 1, F.lit(True)).alias("is_key")))
 
 
+def _gid(columns: Sequence[str], subset: Sequence[str]) -> int:
+    """grouping_id() of ``subset`` among ``columns``: a set bit for every column left out."""
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in subset)
+
+
 def _key_verdicts(df: DataFrame, subsets: list[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:
+    """For each column subset: is it a key of ``df``? One grouping-sets aggregation for all subsets."""
     if not subsets:
         return {}
-    parts = [is_key(df, list(s)).select(F.lit(",".join(s)).alias("cols"), "is_key") for s in subsets]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {tuple(r["cols"].split(",")): bool(r["is_key"]) for r in union.collect()}
+    columns = sorted({c for s in subsets for c in s})
+    counts = (df.groupingSets([list(s) for s in subsets], *columns)
+              .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")))
+    verdict = counts.groupBy("_gid").agg((F.max("_n") <= 1).alias("is_key"))
+    by_gid = {r["_gid"]: bool(r["is_key"]) for r in verdict.collect()}  # one row per subset: schema-sized
+    return {s: by_gid.get(_gid(columns, s), True) for s in subsets}
 
 
 def check_keys(spark: SparkSession, df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -90,22 +98,20 @@ def check_keys(spark: SparkSession, df: DataFrame, candidates: Sequence[Sequence
 def discover_fds(spark: SparkSession, df: DataFrame, columns: Sequence[str], max_lhs: int = 2) -> DataFrame:
     """Every FD ``X -> A`` with 1 <= |X| <= max_lhs (non-minimal X included).
 
-    One aggregation per X tests all other columns at once. Returns
-    (lhs array<string> sorted by name, rhs string).
+    All left-hand sides are tested in one grouping-sets aggregation: per set X
+    and value of X, each column's constancy; then ``bool_and`` per set.
+    Returns (lhs array<string> sorted by name, rhs string).
     """
-    columns = list(columns)
-    checks = []
-    for size in range(1, max_lhs + 1):
-        for lhs in combinations(sorted(columns), size):
-            others = [c for c in columns if c not in lhs]
-            v = determined_columns(df, list(lhs), others)
-            checks.append(v.select(F.explode(F.array(*[
-                F.struct(F.array(*[F.lit(c) for c in lhs]).alias("lhs"), F.lit(a).alias("rhs"), F.col(a).alias("holds"))
-                for a in others])).alias("v")).select("v.*"))
-    union = checks[0]
-    for c in checks[1:]:
-        union = union.unionByName(c)
-    return union.where("holds").select("lhs", "rhs")
+    columns = sorted(columns)
+    sets = [lhs for size in range(1, max_lhs + 1) for lhs in combinations(columns, size)]
+    per_group = (df.groupingSets([list(x) for x in sets], *columns)
+                 .agg(F.grouping_id().alias("_gid"), *[_constant_in_group(a).alias(f"_c_{a}") for a in columns]))
+    per_set = per_group.groupBy("_gid").agg(*[F.bool_and(f"_c_{a}").alias(a) for a in columns])
+    lhs_of = F.create_map(*[x for s in sets for x in (F.lit(_gid(columns, s)), F.array(*[F.lit(c) for c in s]))])
+    pairs = per_set.select(lhs_of[F.col("_gid")].alias("lhs"), F.explode(F.array(*[
+        F.struct(F.lit(a).alias("rhs"), F.col(a).alias("holds")) for a in columns])).alias("v"))
+    return (pairs.where(F.col("v.holds") & ~F.array_contains("lhs", F.col("v.rhs")))
+            .select("lhs", F.col("v.rhs").alias("rhs")))
 
 
 def discover_keys(spark: SparkSession, df: DataFrame, columns: Sequence[str], max_size: int = 3) -> DataFrame:

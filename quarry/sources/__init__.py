@@ -1,7 +1,8 @@
 """Readers for the job inputs and writers for their outputs."""
 
-from quarry.sources.tables import read_table, read_lines, read_parquet_parts, read_csv, table_schema
-from quarry.sources.sinks import write_parquet, write_csv, read_back
+from quarry.sources.tables import (read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
+                                   read_table, table_schema)
+from quarry.sources.sinks import drop_table, read_back, save_table, write_csv, write_parquet
 
-__all__ = ["read_table", "read_lines", "read_parquet_parts", "read_csv", "table_schema",
-           "write_parquet", "write_csv", "read_back"]
+__all__ = ["read_table", "read_lines", "read_parquet_parts", "read_csv", "read_json_records", "read_pages",
+           "table_schema", "write_parquet", "write_csv", "read_back", "save_table", "drop_table"]

@@ -46,3 +46,14 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
+    """Saved JSON documents read with a declared schema (records that do not fit give NULL fields)."""
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Saved web pages as one row per file: (path, html)."""
+    df = spark.read.text(path, wholetext=True)
+    return df.select(df["_metadata.file_path"].alias("path"), df["value"].alias("html"))

@@ -264,3 +264,74 @@ SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at)
        arg_max(html, (fetched_at, page_id)) AS html
 FROM car_pages WHERE status = 200 GROUP BY url
 """
+
+
+# ----------------------------------------------- DuckDB statements of results
+
+_PATH = "regexp_extract(url, '^[a-z]+://[^/?#]+(/[^?#]*)', 1)"
+_REPO_TYPE = ('[{"id":"BIGINT","name":"VARCHAR","fork":"BOOLEAN","language":"VARCHAR",'
+              '"stargazers_count":"BIGINT"}]')
+
+REPO_RECORDS_SQL = f"""
+WITH latest AS (SELECT login, page, arg_max(body, (fetched_at, body)) AS body FROM repo_pages
+                WHERE status = 200 GROUP BY login, page),
+arr AS (SELECT login, page, json_transform(body, '{_REPO_TYPE}') AS recs FROM latest WHERE left(ltrim(body), 1) = '['),
+ix AS (SELECT login, page, recs, unnest(generate_series(1, len(recs))) AS i FROM arr WHERE len(recs) > 0)
+SELECT login, page, CAST(i AS INTEGER) AS position, recs[i].id AS repo_id, recs[i].name AS name, recs[i].fork AS fork,
+       recs[i].language AS language, recs[i].stargazers_count AS stargazers_count
+FROM ix
+"""
+
+REPO_STAR_RANKING_SQL = f"""
+WITH rec AS ({REPO_RECORDS_SQL}),
+users AS (SELECT DISTINCT login FROM repo_pages WHERE status = 200),
+st AS (SELECT login, count(*) AS n, avg(stargazers_count) AS m FROM rec GROUP BY login),
+j AS (SELECT u.login, CAST(coalesce(st.n, 0) AS BIGINT) AS n_repos, st.m AS mean_stars FROM users u LEFT JOIN st USING (login))
+SELECT login, n_repos, mean_stars, CAST(CAST(round(mean_stars, 2) AS DECIMAL(38, 2)) AS VARCHAR) AS mean_text,
+       CAST(row_number() OVER (ORDER BY mean_stars DESC NULLS LAST, login) AS INTEGER) AS rank
+FROM j
+"""
+
+CAR_VALUATION_LINKS_SQL = f"""
+SELECT page_id, url, keyword FROM (
+  SELECT page_id, url, CASE WHEN contains(url, 'zen') THEN 'zen' WHEN contains(url, 'life') THEN 'life'
+                            WHEN contains(url, 'gt-line') THEN 'gt-line' WHEN contains(url, 'iconic') THEN 'iconic'
+                            WHEN contains(url, 'allure') THEN 'allure' END AS keyword
+  FROM car_pages WHERE status = 200 AND {_PATH} LIKE '/valuation/%')
+WHERE keyword IS NOT NULL
+"""
+
+CAR_VALUATION_STATS_SQL = f"""
+WITH v AS (SELECT {_PATH} AS path, html FROM car_pages WHERE status = 200),
+w AS (SELECT TRY_CAST(regexp_extract(string_split(path, '/')[6], '^([0-9]+)', 1) AS INTEGER) AS year,
+             string_split(path, '/')[5] AS version_slug,
+             regexp_extract(regexp_replace(regexp_extract(html, '<div class="valuation">.*?<strong>(.*?)</strong>', 1),
+                                           '[ \\xa0€]', '', 'g'), '([0-9]+)', 1) AS est
+      FROM v WHERE path LIKE '/valuation/%')
+SELECT year, version_slug, count(*) AS n, min(CAST(est AS INTEGER)) AS min_value, max(CAST(est AS INTEGER)) AS max_value,
+       avg(CAST(est AS INTEGER)) AS mean_value
+FROM w WHERE est <> '' GROUP BY year, version_slug
+"""
+
+CAR_PAGE_PLAN_SQL = f"""
+WITH l AS (SELECT url, html FROM car_pages WHERE status = 200 AND {_PATH} = '/listing'),
+p AS (SELECT regexp_extract(url, '[?&]region=([^&#]*)', 1) AS region,
+             replace(regexp_extract(url, '[?&]version=([^&#]*)', 1), '+', ' ') AS version,
+             TRY_CAST(regexp_extract(regexp_replace(regexp_extract(html, '<span class="total">([^<]*)</span>', 1),
+                                                    '[ \\xa0]', '', 'g'), '([0-9]+)', 1) AS BIGINT) AS total FROM l),
+b AS (SELECT region, version, max(total) AS t FROM p GROUP BY region, version),
+g AS (SELECT region, version, unnest(generate_series(1, CAST(ceil(t / 16.0) AS BIGINT))) AS page FROM b WHERE t > 0)
+SELECT region, version, CAST(page AS INTEGER) AS page,
+       'https://autos.example/listing?region=' || region || '&version=' || replace(version, ' ', '+') || '&page=' || page AS url
+FROM g
+"""
+
+_QUOTE_NUM = ("CASE WHEN regexp_full_match(regexp_replace({x}, '[\\s\\xa0,()%]', '', 'g'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+              "THEN TRY_CAST(regexp_replace({x}, '[\\s\\xa0,()%]', '', 'g') AS DOUBLE) END")
+
+QUOTE_PRICE_HISTORY_SQL = f"""
+SELECT page_id, ticker, fetched_at,
+       {_QUOTE_NUM.format(x="regexp_extract(html, '<span class=\"price\">([^<]*)</span>', 1)")} AS price,
+       {_QUOTE_NUM.format(x="regexp_extract(html, '<span class=\"change\">([^<]*)</span>', 1)")} AS change_pct
+FROM quote_pages
+"""

@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _all_present(cols: Sequence[str]):
+    # Plain IS NOT NULL predicates are pushed into the Parquet scan.
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def extract_entity(df: DataFrame, key: Sequence[str], attrs: Sequence[str] = ()) -> DataFrame:
     """Distinct (key, attrs) rows whose key columns are all non-NULL.
 
@@ -15,12 +23,12 @@ def extract_entity(df: DataFrame, key: Sequence[str], attrs: Sequence[str] = ())
     the shuffle.
     """
     cols = list(key) + list(attrs)
-    return df.select(*cols).dropna(subset=list(key)).distinct()
+    return df.where(_all_present(key)).select(*cols).distinct()
 
 
 def extract_facts(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
     """Fact rows with every key non-NULL; repeats are kept because facts have no key."""
-    return df.select(*(list(keys) + list(measures))).dropna(subset=list(keys))
+    return df.where(_all_present(keys)).select(*(list(keys) + list(measures)))
 
 
 def decompose(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:

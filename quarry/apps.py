@@ -8,8 +8,8 @@ Jobs:
   forest-score       --train PATH --test PATH --output PATH [--trees N]
   normalize-sales    --input PATH (sales ledger) --output PATH
 
-Each reads its input location, writes its output location (replacing an
-older copy) and prints a one-line summary. Settings such as the shared
+Each reads its input location, writes its output location (which must not
+exist yet: outputs are never overwritten) and prints a one-line summary. Settings such as the shared
 ``spark.checkpoint.dir`` come from the submitting environment.
 """
 
@@ -67,7 +67,7 @@ def text_classifier(args) -> dict:
                          & F.col("hours_prepa").isNotNull())
     held = ML.holdout_flag("project_id", CM.HOLDOUT_PERCENT, CM.SEED)
     model = CM.tune_text_classifier(usable.where(~held))
-    model.write().overwrite().save(f"{args.output.rstrip('/')}/model")
+    model.write().save(f"{args.output.rstrip('/')}/model")
     preds = CM._scored(model, usable.where(held))
     write_parquet(preds, f"{args.output.rstrip('/')}/predictions")
     report = CM.held_out_report(spark.read.parquet(f"{args.output.rstrip('/')}/predictions")).first()

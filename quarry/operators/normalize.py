@@ -32,7 +32,7 @@ def extract_facts(df: DataFrame, keys: Sequence[str], measures: Sequence[str] =
 
 
 def decompose(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
-    """Save each target table under ``out_dir/<name>`` (replacing it) and return its row count.
+    """Save each target table under the new folder ``out_dir/<name>`` and return its row count.
 
     Each target reads only its own columns of the wide table, so together the
     targets cost about one scan of it; nothing is cached.
@@ -40,7 +40,7 @@ def decompose(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str
     counts = []
     for name, table in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         counts.append(spark.read.parquet(path).select(F.lit(name).alias("target"),
                                                      F.count(F.lit(1)).alias("rows")))
     result = counts[0]

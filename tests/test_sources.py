@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from quarry.sources import (drop_table, read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
+from quarry.sources import (read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
                             save_table, write_csv, write_parquet)
 
 
@@ -48,11 +48,13 @@ def test_json_pages_with_declared_schema(spark):
     assert sorted(map(tuple, df.collect()), key=repr) == sorted([(1, 3), (2, None)], key=repr)
 
 
-def test_save_and_drop_table(spark):
+def test_save_table_never_replaces(spark):
+    import pytest
     work = tempfile.mkdtemp(prefix="tbl-")
     t = save_table(spark.range(5).withColumn("s", F.lit("x")), "quarry_test_sizes", os.path.join(work, "t"))
     assert t.count() == 5
-    save_table(spark.range(3), "quarry_test_sizes", os.path.join(work, "t"))
-    assert spark.table("quarry_test_sizes").count() == 3
-    drop_table(spark, "quarry_test_sizes")
-    assert not spark.catalog.tableExists("quarry_test_sizes")
+    with pytest.raises(Exception):
+        save_table(spark.range(3), "quarry_test_sizes", os.path.join(work, "t"))
+    assert spark.table("quarry_test_sizes").count() == 5
+    with pytest.raises(Exception):
+        write_parquet(spark.range(3), os.path.join(work, "t"))

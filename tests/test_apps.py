@@ -30,3 +30,27 @@ def test_clean_campaigns_from_csv(spark, odd):
     assert cleaned.count() == raw.count()
     assert cleaned.columns == ["project_id", "name", "desc", "goal", "keywords", "deadline", "created_at",
                                "launched_at", "country2", "currency2", "final_status"]
+
+
+def test_training_set_then_classifier(spark, medium):
+    work = tempfile.mkdtemp(prefix="cls-")
+    cleaned, training, out = (os.path.join(work, d) for d in ("clean", "train", "out"))
+    apps.main(["clean-campaigns", "--input", os.path.join(medium, "campaign_raw.parquet"), "--format", "parquet",
+               "--output", cleaned])
+    apps.main(["training-set", "--input", cleaned, "--output", training, "--parts", "3"])
+    parts = [f for f in os.listdir(training) if f.endswith(".parquet")]
+    assert len(parts) == 3
+    report = apps.main(["text-classifier", "--input", training, "--output", out])
+    assert 0.0 <= report["accuracy"] <= 1.0 and 0.0 <= report["weighted_f1"] <= 1.0
+    assert os.path.isdir(os.path.join(out, "model")) and os.path.isdir(os.path.join(out, "predictions"))
+
+
+def test_normalize_and_forest_score(spark, small):
+    work = tempfile.mkdtemp(prefix="app-")
+    counts = apps.main(["normalize-sales", "--input", os.path.join(small, "wine_sales.parquet"),
+                        "--output", os.path.join(work, "norm")])
+    assert set(counts) == {"wines_sold", "buyers", "places", "sales_facts"}
+    scored = apps.main(["forest-score", "--train", os.path.join(small, "forest_train.parquet"),
+                        "--test", os.path.join(small, "forest_test.parquet"), "--output", os.path.join(work, "csv"),
+                        "--trees", "20"])
+    assert scored["scored"] == spark.read.parquet(os.path.join(small, "forest_test.parquet")).count()

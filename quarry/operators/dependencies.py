@@ -7,7 +7,7 @@ partial aggregate, so every check is one grouped aggregation on X (hot X
 values are combined map-side) followed by a one-row global ``bool_and``.
 A set X is a key of a duplicate-free table when no X value occurs twice.
 
-Only the verdicts (one boolean per tested column set) reach the driver,
+Only the outcomes (one boolean per tested column set) reach the driver,
 where they steer the level-wise search; they are schema-sized.
 """
 
@@ -42,8 +42,8 @@ def fd_violations(df: DataFrame, lhs: str, rhs: str) -> DataFrame:
 def attribute_closure(df: DataFrame, lhs: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Columns A (one per row, column ``column``) with ``lhs -> A`` on the rows of ``df``."""
     others = [c for c in columns if c not in lhs]
-    verdict = determined_columns(df, lhs, others)
-    stacked = verdict.select(F.explode(F.array(*[
+    outcome = determined_columns(df, lhs, others)
+    stacked = outcome.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("column"), F.col(a).alias("holds")) for a in others])).alias("v")).select("v.*")
     lhs_rows = df.sparkSession.createDataFrame([(c, True) for c in lhs], "column string, holds boolean")
     return stacked.unionByName(lhs_rows).where("holds").select("column")
@@ -61,15 +61,15 @@ def _gid(columns: Sequence[str], subset: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in subset)
 
 
-def _key_verdicts(df: DataFrame, subsets: list[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:
+def _key_outcomes(df: DataFrame, subsets: list[tuple[str, ...]]) -> dict[tuple[str, ...], bool]:
     """For each column subset: is it a key of ``df``? One grouping-sets aggregation for all subsets."""
     if not subsets:
         return {}
     columns = sorted({c for s in subsets for c in s})
     counts = (df.groupingSets([list(s) for s in subsets], *columns)
               .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")))
-    verdict = counts.groupBy("_gid").agg((F.max("_n") <= 1).alias("is_key"))
-    by_gid = {r["_gid"]: bool(r["is_key"]) for r in verdict.collect()}  # one row per subset: schema-sized
+    outcome = counts.groupBy("_gid").agg((F.max("_n") <= 1).alias("is_key"))
+    by_gid = {r["_gid"]: bool(r["is_key"]) for r in outcome.collect()}  # one row per subset: schema-sized
     return {s: by_gid.get(_gid(columns, s), True) for s in subsets}
 
 
@@ -84,13 +84,13 @@ def check_keys(spark: SparkSession, df: DataFrame, candidates: Sequence[Sequence
         wanted.add(cand)
         if len(cand) > 1:
             wanted.update(tuple(c for c in cand if c != drop) for drop in cand)
-    verdict = _key_verdicts(df, sorted(wanted))
+    outcome = _key_outcomes(df, sorted(wanted))
     rows = []
     for cand in candidates:
         cand = tuple(cand)
-        superkey = verdict[cand]
+        superkey = outcome[cand]
         minimal = superkey and (len(cand) == 1 or not any(
-            verdict[tuple(c for c in cand if c != drop)] for drop in cand))
+            outcome[tuple(c for c in cand if c != drop)] for drop in cand))
         rows.append((",".join(cand), superkey, minimal))
     return spark.createDataFrame(rows, "candidate string, is_superkey boolean, is_key boolean")
 
@@ -125,8 +125,8 @@ def discover_keys(spark: SparkSession, df: DataFrame, columns: Sequence[str], ma
     keys: list[tuple[str, ...]] = []
     for size in range(1, max_size + 1):
         level = [s for s in combinations(columns, size) if not any(set(k) <= set(s) for k in keys)]
-        verdict = _key_verdicts(df, level)
-        keys.extend(s for s in level if verdict[s])
+        outcome = _key_outcomes(df, level)
+        keys.extend(s for s in level if outcome[s])
     if not keys:
         keys = [tuple(columns)]
     least = min(len(k) for k in keys)

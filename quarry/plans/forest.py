@@ -1,4 +1,4 @@
-"""Forest survey plot jobs: profiling, cleaning and the cover-type models.
+"""Forest plot jobs: profiling, cleaning and the cover-type models.
 
 ``forest_train`` carries the label ``cover_type``; ``forest_test`` does not.
 Some measures hold invalid negative values and some morning hillshades are

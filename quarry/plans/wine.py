@@ -576,7 +576,7 @@ def wine_attribute_closure(spark: SparkSession, base: str, lhs: tuple[str, ...]
 def wine_key_check(spark: SparkSession, base: str,
                    candidates: tuple[str, ...] = ("nb", "nv,nb,dates", "nv,nb,dates,lieu", "nv,nb,dates,lieu,qte")
                    ) -> DataFrame:
-    """Superkey and minimal-key verdicts for candidate column sets of the distinct ledger rows."""
+    """Superkey and minimal-key outcomes for candidate column sets of the distinct ledger rows."""
     rows = _sales(spark, base).select(*LEDGER_COLUMNS).distinct()
     return check_keys(spark, rows, [c.split(",") for c in candidates])
 

@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from quarry.functions import html as H

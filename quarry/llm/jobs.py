@@ -12,6 +12,7 @@ from quarry.llm.language import fit_languages, predict_language
 from quarry.llm.mixing import mix_sources
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import COUNTS, breaks_rules, fit_quality, isolation_path, text_counts
+from quarry.llm.similarity import near_copy_groups
 from quarry.llm.texts import id_remainder, settled
 from quarry.llm.toxicity import fit_toxicity, toxicity_score
 from quarry.sources import read_table
@@ -61,3 +62,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens; ``ids_crc32`` is the checksum of each piece's ids."""
     pieces = pack_documents(read_table(spark, base, "documents"), os.environ["TOKENIZER_DIR"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of documents that each document reaches through links of at least 90 % common three-word sequences."""
+    return near_copy_groups(read_table(spark, base, "documents"))

@@ -9,8 +9,11 @@ on distinct sets. Small and large sets are then handled apart:
 * Large sets look in inverted lists. In an order of all shingles with rare
   words first, two linked sets share one of their first shingles, about a
   tenth of each set. All lists led by the same smallest document form a
-  block, whose sets are compared exactly, with their overlaps counted for all
-  pairs at once; large blocks are dealt to several tasks.
+  block. Its sets are first compared by bitmaps in which every element flips
+  one bit, which can differ in no more bits than the sets in elements; texts
+  that may be linked are then fetched and compared exactly, with the overlaps
+  of all pairs of a block counted at once. Large blocks are dealt to several
+  tasks.
 
 The size up to which a set counts as small is the one at which listing
 subsets stops being cheaper than looking in lists, from the counts of sets of
@@ -37,6 +40,8 @@ from quarry.llm.texts import LOWER, blocks, mixed, prefix_sums, range_hashes, se
 WORD_SLOTS = 1 << 16
 #: Sets larger than this never list subsets.
 MOST_LISTED = 40
+#: Bits of a set's bitmap.
+BITS = 2048
 #: Documents and shingles that one task compares at once.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 3_000_000
 
@@ -131,34 +136,55 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _block_links(percent: int):
+def _stars(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """A link from each document to the smallest one it reaches within the block."""
+    root, left = np.arange(len(ids)), np.ones(len(ids), bool)
+    for k in np.argsort(ids, kind="stable").tolist():
+        edge = np.array([k]) if left[k] else np.zeros(0, int)
+        left[k] = False
+        while len(edge):
+            root[edge] = k
+            edge = np.flatnonzero(linked[edge].any(axis=0) & left)
+            left[edge] = False
+    member = root != np.arange(len(ids))
+    return pa.table({"a": ids[member], "b": ids[root[member]]})
+
+
+def _maybe_linked(percent: int):
+    def link(block: pa.Table) -> pa.Table:
+        """Links that the bitmaps do not rule out."""
+        ids, size = (block[c].to_numpy().astype(np.int64) for c in ("doc_id", "n_shingles"))
+        bits = np.unpackbits(np.frombuffer(b"".join(block["bitmap"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
+        ones = bits.sum(axis=1)
+        differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+        return _stars(ids, (100 + percent) * differ <= (100 - percent) * (size[:, None] + size[None, :]))
+    return link
+
+
+def _linked(percent: int):
     def link(block: pa.Table) -> pa.Table:
         ids, sets = [], []
         for batch in block.select(["doc_id", "text"]).to_batches():
             for first, data, offsets in blocks(batch.column(1)):
                 hashes, firsts = _words(data, offsets)
-                for k in range(len(offsets) - 1):
-                    ids.append(batch.column(0)[first + k].as_py())
-                    sets.append(np.unique(_shingles(hashes[firsts[k]:firsts[k + 1]])))
-        order = sorted(range(len(ids)), key=ids.__getitem__)
-        ids, sets = np.array(ids)[order], [sets[k] for k in order]
-        size = np.array([len(s) for s in sets])
-        shared = _overlaps(sets)
-        linked = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
-        root, left = np.full(len(ids), -1), np.ones(len(ids), bool)
-        for k in range(len(ids)):  # walk from each document not reached yet, smallest id first
-            if not left[k]:
-                continue
-            edge = np.array([k])
-            left[k] = False
-            while len(edge):
-                root[edge] = k
-                edge = np.flatnonzero(linked[edge].any(axis=0) & left)
-                left[edge] = False
-        return pa.table({"a": ids[root != np.arange(len(ids))], "b": ids[root[root != np.arange(len(ids))]]})
+                ids += batch.column(0).slice(first, len(offsets) - 1).to_pylist()
+                sets += [np.unique(_shingles(hashes[s:e])) for s, e in zip(firsts[:-1], firsts[1:])]
+        size, shared = np.array([len(s) for s in sets]), _overlaps(sets)
+        return _stars(np.array(ids), 100 * shared >= percent * (size[:, None] + size[None, :] - shared))
     return link
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """The members of each block (``lead``) dealt to tasks: every pair of parts of a large block meets in one."""
+    parts = members.groupBy("lead").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).select("lead", F.when(
+        (F.col("n") <= BLOCK_DOCS) & (F.col("size") <= BLOCK_SHINGLES), 1).otherwise(
+        F.ceil(F.greatest(2 * F.col("n") / BLOCK_DOCS, 2 * F.col("size") / BLOCK_SHINGLES)) + 1).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    against = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != part))
+    return members.join(parts, "lead").select("lead", "doc_id", "n_shingles", part.alias("part"), F.explode(against).alias("other")).select(
+        "lead", "doc_id", "n_shingles", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near copies of each document, as ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -178,7 +204,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
     smallest_heavy = -(-percent * (largest + 1) // 100)
     rarity = np.log2([1 + found.get(k, 0) for k in range(WORD_SLOTS)])
 
-    def keys_of(words: np.ndarray) -> tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]:
+    def keys_of(words: np.ndarray) -> tuple[int, bytes, bytes, np.ndarray, np.ndarray, np.ndarray]:
         shingles = _shingles(words)
         distinct, where = np.unique(shingles, return_index=True)
         n = len(distinct)
@@ -188,7 +214,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
             each = rarity[(words >> np.uint64(48)).astype(np.int64)]
             weight = each[:-2] + each[1:-1] + each[2:] if len(words) >= 3 else np.zeros(1)
             heavy = distinct[np.lexsort((distinct, np.round(weight[where], 6)))[:_prefix(n, percent)]]
-        return n, hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), small, large, heavy
+        bitmap = np.packbits(np.bincount((distinct & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) % 2).tobytes()
+        return n, hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), bitmap, small, large, heavy
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,12 +223,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
                 hashes, firsts = _words(data, offsets)
                 rows = [keys_of(hashes[firsts[k]:firsts[k + 1]]) for k in range(len(offsets) - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(rows)), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())]
+                    [batch.column(0).slice(first, len(rows)), pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[c] for r in rows], pa.binary()) for c in (1, 2))]
                     + [pa.ListArray.from_arrays(np.append(0, np.cumsum([len(r[c]) for r in rows])).astype(np.int32),
-                                                np.concatenate([r[c] for r in rows]).view(np.int64)) for c in (2, 3, 4)],
-                    ["doc_id", "n_shingles", "digest", "small", "large", "heavy"])
+                                                np.concatenate([r[c] for r in rows]).view(np.int64)) for c in (3, 4, 5)],
+                    ["doc_id", "n_shingles", "digest", "bitmap", "small", "large", "heavy"])
 
-    rows = settled(texts.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, small array<long>, large array<long>, heavy array<long>"), "shingle-sets")
+    rows = settled(texts.mapInArrow(sets, "doc_id long, n_shingles long, digest binary, bitmap binary, small array<long>, large array<long>, heavy array<long>"), "shingle-sets")
     known = rows.where("doc_id is not null and n_shingles > 0")
     # Copies of a set are linked through its smallest document, which alone goes on.
     leads = known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.count("*").alias("n"))
@@ -213,16 +240,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
                                                 F.max("doc_id").alias("high")).where("lead is not null and low < high").select("key", "light", "lead")
     listed = settled(entries.join(lists, ["key", "light"]).select("light", "lead", "doc_id", "n_shingles").distinct(), "shingle-lists")
 
-    # Blocks of sets to compare; a block of several parts is compared part against part.
-    heavy = listed.where("not light")
-    parts = heavy.groupBy("lead").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).select("lead", F.when(
-        (F.col("n") <= BLOCK_DOCS) & (F.col("size") <= BLOCK_SHINGLES), 1).otherwise(
-        F.ceil(F.greatest(2 * F.col("n") / BLOCK_DOCS, 2 * F.col("size") / BLOCK_SHINGLES)) + 1).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    against = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != part))
-    dealt = heavy.join(parts, "lead").select("lead", "doc_id", part.alias("part"), F.explode(against).alias("other")).select(
-        "lead", "doc_id", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    compared = dealt.join(texts, "doc_id").groupBy("lead", "low", "high").applyInArrow(_block_links(percent), "a long, b long")
+    block = ("lead", "low", "high")
+    maybe = settled(_dealt(listed.where("not light")).join(first.select("doc_id", "bitmap"), "doc_id").groupBy(*block).applyInArrow(
+        _maybe_linked(percent), "a long, b long").distinct(), "shingle-links")
+    members = maybe.select(F.col("b").alias("lead"), F.col("a").alias("doc_id")).unionAll(maybe.select(F.col("b").alias("lead"), F.col("b").alias("doc_id"))).distinct()
+    compared = _dealt(members.join(leads.select("doc_id", "n_shingles"), "doc_id")).join(texts, "doc_id").groupBy(*block).applyInArrow(
+        _linked(percent), "a long, b long")
 
     links = compared.unionAll(listed.where("light").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     groups = connected_components(links)

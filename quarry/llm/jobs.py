@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.exact import exact_groups
 from quarry.llm.language import fit_languages, predict_language
+from quarry.llm.licenses import find_notices
+from quarry.llm.likelihood import text_likelihoods
 from quarry.llm.mixing import mix_sources
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import COUNTS, breaks_rules, fit_quality, isolation_path, text_counts
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.similarity import near_copy_groups
 from quarry.llm.texts import id_remainder, settled
 from quarry.llm.toxicity import fit_toxicity, toxicity_score
@@ -67,3 +70,23 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of documents that each document reaches through links of at least 90 % common three-word sequences."""
     return near_copy_groups(read_table(spark, base, "documents"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """The licence notices that each document holds."""
+    return find_notices(read_table(spark, base, "documents"))
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of each document; six sevenths of the documents, chosen by id, are learned from."""
+    docs = read_table(spark, base, "documents")
+    held_out = id_remainder("doc_id", 7) == 2
+    scored = text_likelihoods(docs, docs.where(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without 50-byte strings that an earlier document holds."""
+    cleaned = remove_repeats(read_table(spark, base, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -65,10 +65,10 @@ def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     names = [f"c{i}" for i in range(len(docs.columns))]  # no column of the documents can clash with the ones added here
     key = {c: n for c, n in zip(docs.columns, names)}
-    rows = docs.toDF(*names).withColumn("text_sha256", F.sha2(without_spaces(F.col(key[text])), 256))
-    keep = (exact_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("keep_id"), "text_sha256", "group_size")
-            .distinct().withColumnRenamed("text_sha256", "keep_sha256"))
-    stay = rows.join(keep, F.col(key[doc_id]).eqNullSafe(F.col("keep_id")) & (F.col("text_sha256") == F.col("keep_sha256")))
+    member = lambda doc, digest: F.concat_ws(":", digest, F.col(doc).cast("string")).alias("member")
+    rows = docs.toDF(*names).select("*", member(key[doc_id], F.sha2(without_spaces(F.col(key[text])), 256)))
+    keep = exact_groups(docs, doc_id, text).where("kept").select(member("doc_id", F.col("text_sha256"))).distinct()
     longest = F.struct(F.char_length(F.coalesce(F.col(key[text]), F.lit(""))).alias("chars"), F.struct(*names).alias("row"))
-    once = stay.groupBy("keep_id", "keep_sha256").agg(F.max(longest)["row"].alias("row"))
+    # The join has brought repeated rows together, so picking one of them moves no text again.
+    once = rows.join(keep, "member", "left_semi").groupBy("member").agg(F.max(longest)["row"].alias("row"))
     return once.select("row.*").toDF(*docs.columns)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.texts import SPACE, blocks, prefix_sums, range_hashes
 
-PORTION = 1 << 23
+PORTION = 1 << 22
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the tokenizer cuts text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,7 +118,7 @@ class Tokenizer:
         codes, distinct = pd.factorize(range_hashes(prefix_sums(data), starts, ends))
         example = np.empty(len(distinct), np.int64)
         example[codes[::-1]] = np.arange(len(codes))[::-1]
-        if len(self.known) > 300_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         known, encode, ids = self.known, self.encoding.encode_ordinary, []
         whole = {int(offsets[k]) for k in odd}
@@ -171,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_folder: str, size: int = 2048, end
         tokenizer, ids, tokens, rows, held = Tokenizer(tokenizer_folder), [], [], [], 0
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for row, data, offsets in blocks(batch.column(1), 1 << 21):
+            for row, data, offsets in blocks(batch.column(1)):
                 encoded, at = tokenizer.encode(data, offsets)
                 ids.append(batch.column(0).slice(row, len(offsets) - 1))
                 tokens.append(np.insert(encoded, at[1:], end_id).astype("<u4"))

@@ -19,7 +19,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order`` (which must be total)."""
+    """Add ``name`` (bigint): the 1-based position of each row in ``order`` (which must be total)."""
     staged = (df.orderBy(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -31,5 +31,5 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     )
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS)
     return (staged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint"))
             .drop("_pid", "_mid", "_off"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fewest_groups(edges: DataFrame, group: Sequence[str], member: str, origin, max_rounds: int = 10_000) -> DataFrame:
+def fewest_groups(edges: DataFrame, group: Sequence[str], member: str, origin) -> DataFrame:
     """(member, hops): the least number of groups needed to go from ``origin`` to each member.
 
     Riding one group moves between any two of its members. The origin has 0
@@ -28,7 +28,7 @@ def fewest_groups(edges: DataFrame, group: Sequence[str], member: str, origin, m
     frontier = reached.select(member)
     used = edges.limit(0).select(*group)
     hops = 0
-    while hops < max_rounds:
+    while True:
         new_groups = (edges.join(frontier, member, "left_semi").select(*group).distinct()
                       .join(used, group, "left_anti")).checkpoint(eager=True)
         if new_groups.isEmpty():

@@ -166,7 +166,7 @@ def bus_stop_names_pinned(spark: SparkSession, base: str, letter: str = "z") ->
     pinned = F.lower(F.left("name", F.lit(1))) == letter.lower()
     ordered = stops.withColumn("_later", ~F.coalesce(pinned, F.lit(False)))
     return global_position(ordered, [F.col("_later"), F.col("name"), F.col("id")], "position").select(
-        "id", "name", "position")
+        "id", "name", F.col("position").cast("int").alias("position"))
 
 
 BUS_STOP_NAMES_PINNED_SQL = """
@@ -209,3 +209,38 @@ def bus_min_transfers(spark: SparkSession, base: str, origin: int = 1) -> DataFr
     """Fewest services needed from ``origin`` to every reachable stop, changing at shared stops."""
     res = fewest_groups(_routes(spark, base), SERVICE, "stop", origin)
     return res.select("stop", F.col("hops").alias("services"))
+
+
+def bus_one_change_routes(spark: SparkSession, base: str, from_name: str | None = None, to_name: str | None = None) -> DataFrame:
+    """Journeys between two named stops with exactly one change: both services and the stop to change at.
+
+    The names default to those of stops 1 and 2. Services run both ways; the
+    change stop has neither name.
+    """
+    stops = read_table(spark, base, "bus_stops")
+    calls = read_table(spark, base, "bus_routes").select("company", "num", "stop").distinct()
+    name_of = lambda name, k: F.lit(name) if name is not None else stops.where(F.col("id") == k).select("name").scalar()
+    start, goal = name_of(from_name, 1), name_of(to_name, 2)
+
+    def leg(name, prefix: str) -> DataFrame:
+        serving = calls.join(stops.where(F.col("name") == name).select(F.col("id").alias("stop")), "stop", "left_semi").select("company", "num").distinct()
+        return calls.join(serving, ["company", "num"], "left_semi").select(
+            F.col("stop").alias("change_stop"), F.col("company").alias(f"{prefix}_company"), F.col("num").alias(f"{prefix}_num"))
+
+    changes = leg(start, "first").join(leg(goal, "second"), "change_stop").where(
+        (F.col("first_company") != F.col("second_company")) | (F.col("first_num") != F.col("second_num")))
+    named = changes.join(stops.select(F.col("id").alias("change_stop"), F.col("name").alias("change_name")), "change_stop", "left")
+    return named.where(F.col("change_name").isNull() | ((F.col("change_name") != start) & (F.col("change_name") != goal))).select(
+        "first_company", "first_num", "change_stop", "change_name", "second_company", "second_num")
+
+
+BUS_ONE_CHANGE_ROUTES_SQL = """
+WITH n AS (SELECT (SELECT name FROM bus_stops WHERE id = 1) AS a, (SELECT name FROM bus_stops WHERE id = 2) AS b),
+c AS (SELECT DISTINCT r.company, r.num, r.stop, s.name FROM bus_routes r LEFT JOIN bus_stops s ON s.id = r.stop)
+SELECT DISTINCT x.company AS first_company, x.num AS first_num, x.stop AS change_stop, x.name AS change_name,
+       y.company AS second_company, y.num AS second_num
+FROM n, c x JOIN c y ON x.stop = y.stop AND (x.company, x.num) <> (y.company, y.num)
+WHERE (x.name IS NULL OR x.name NOT IN (n.a, n.b))
+  AND EXISTS (SELECT 1 FROM c p WHERE p.company = x.company AND p.num = x.num AND p.name = n.a)
+  AND EXISTS (SELECT 1 FROM c q WHERE q.company = y.company AND q.num = y.num AND q.name = n.b)
+"""

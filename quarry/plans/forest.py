@@ -4,7 +4,7 @@
 Some measures hold invalid negative values and some morning hillshades are
 0. Profiles are single-pass aggregations; preparation replaces negatives by
 class means (labelled rows) or column means (unlabelled rows) computed with
-one grouped aggregation that is joined back (its size is the class count).
+one grouped aggregation whose result is a single value.
 """
 
 from __future__ import annotations
@@ -116,10 +116,11 @@ def _with_distance(df: DataFrame) -> DataFrame:
 def prepare_train(train: DataFrame) -> DataFrame:
     """Drop plots with hillshade_9am <= 0, replace negatives by their class mean, add distance_to_hydro."""
     lit = train.where(F.col("hillshade_9am") > 0)
-    means = lit.groupBy(LABEL).agg(*[F.avg(c).alias(f"_m_{c}") for c in IMPUTED])
-    joined = lit.join(means, LABEL)
-    fixed = joined.select(*[
-        (F.when(F.col(c) < 0, F.col(f"_m_{c}")).otherwise(F.col(c).cast("double")).alias(c) if c in IMPUTED
+    # The means of all classes form one value (a map with one entry per class), so no row moves to meet its mean.
+    means = lit.groupBy(LABEL).agg(F.struct(*[F.avg(c).alias(c) for c in IMPUTED]).alias("means")).agg(
+        F.map_from_entries(F.collect_list(F.struct(LABEL, "means")))).scalar()
+    fixed = lit.select(*[
+        (F.when(F.col(c) < 0, means[F.col(LABEL)][c]).otherwise(F.col(c).cast("double")).alias(c) if c in IMPUTED
          else F.col(c)) for c in lit.columns])
     return _with_distance(fixed)
 

@@ -62,7 +62,8 @@ WHERE word <> '' GROUP BY word
 def vocabulary_listing(spark: SparkSession, base: str) -> DataFrame:
     """Lower-cased words split on white space, with counts and alphabetical (code point) position."""
     counts = count_words(_lines(spark, base), fold_case=True, sep=T.WHITE_SPACE)
-    return global_position(counts, [F.col("word")], "position").select("word", "count", "position")
+    return global_position(counts, [F.col("word")], "position").select(
+        "word", "count", F.col("position").cast("int").alias("position"))
 
 
 VOCABULARY_LISTING_SQL = """

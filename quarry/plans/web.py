@@ -133,7 +133,7 @@ def repo_star_ranking(spark: SparkSession, base: str) -> DataFrame:
         "login", F.coalesce("n_repos", F.lit(0)).cast("bigint").alias("n_repos"), "mean_stars")
     text = F.round(F.col("mean_stars"), 2).cast("decimal(38,2)").cast("string")
     ranked = global_position(joined, [F.desc_nulls_last("mean_stars"), F.asc("login")], "rank")
-    return ranked.select("login", "n_repos", "mean_stars", text.alias("mean_text"), "rank")
+    return ranked.select("login", "n_repos", "mean_stars", text.alias("mean_text"), F.col("rank").cast("int").alias("rank"))
 
 
 # -------------------------------------------------------------------- cars
@@ -335,3 +335,12 @@ SELECT page_id, ticker, fetched_at,
        {_QUOTE_NUM.format(x="regexp_extract(html, '<span class=\"change\">([^<]*)</span>', 1)")} AS change_pct
 FROM quote_pages
 """
+
+
+def repo_language_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of repositories and of stars of each programming language over all users; NULL is a language of its own."""
+    per = repo_records(spark, base).groupBy("language").agg(
+        F.count("*").alias("n_repos"), F.coalesce(F.sum("stargazers_count"), F.lit(0)).cast("bigint").alias("stars"))
+    total = per.select(F.struct(F.sum("n_repos").alias("n_repos"), F.sum("stars").alias("stars"))).scalar()
+    return per.withColumns({"repo_share": F.col("n_repos") / total["n_repos"],
+                            "star_share": F.when(total["stars"] > 0, F.col("stars") / total["stars"])})

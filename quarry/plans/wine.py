@@ -602,3 +602,42 @@ def daily_sales_stream(spark: SparkSession, base: str, work_dir: str | None = No
 DAILY_SALES_STREAM_SQL = """
 SELECT dates, region, count(*) AS n_sales, CAST(sum(qte) AS BIGINT) AS bottles FROM wine_sales GROUP BY dates, region
 """
+
+
+def buyers_of_all_region_wines(spark: SparkSession, base: str, region: str = "Tazu") -> DataFrame:
+    """Buyers who bought every wine that some producer of ``region`` makes; all buyers if the region makes none."""
+    stock, sales = read_table(spark, base, "wine_stock"), read_table(spark, base, "wine_sales").where(F.col("nb").isNotNull())
+    wines = stock.where(F.col("nv").isNotNull() & F.col("np").isNotNull() & (F.col("region") == region)).select("nv").distinct()
+    bought = sales.select("nb", "nv").distinct().join(wines, "nv", "left_semi").groupBy("nb").agg(F.count("*").alias("bought"))
+    buyers = sales.select("nb", "nom", "prenom").distinct().join(bought, "nb", "left")
+    return buyers.where(F.coalesce("bought", F.lit(0)) == wines.select(F.count("*")).scalar()).drop("bought")
+
+
+BUYERS_OF_ALL_REGION_WINES_SQL = """
+SELECT DISTINCT nb, nom, prenom FROM wine_sales b
+WHERE nb IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM wine_stock w WHERE w.nv IS NOT NULL AND w.np IS NOT NULL AND w.region = 'Tazu'
+  AND NOT EXISTS (SELECT 1 FROM wine_sales s WHERE s.nb = b.nb AND s.nv = w.nv))
+"""
+
+
+def wine_stock_imbalance(spark: SparkSession, base: str, sold_above: int = 250, held_above: int = 7500) -> DataFrame:
+    """Wines that are big in sales or big in stock but not in both, to plan restocking and promotions.
+
+    Repeated sales count each time; repeated holdings are copies and count once.
+    """
+    sold = read_table(spark, base, "wine_sales").where("nv is not null").groupBy("nv").agg(F.sum("qte").alias("sold"))
+    held = (read_table(spark, base, "wine_stock").where("nv is not null and np is not null").groupBy("nv", "np").agg(F.max("qte").alias("qte"))
+            .groupBy("nv").agg(F.sum("qte").alias("held")))
+    both = sold.join(held, "nv", "full").select("nv", F.coalesce("sold", F.lit(0)).alias("sold"), F.coalesce("held", F.lit(0)).alias("held"))
+    in_sales, in_stock = F.col("sold") > sold_above, F.col("held") > held_above
+    return both.where(in_sales != in_stock).withColumn("big_in", F.when(in_sales, "sales").otherwise("stock"))
+
+
+WINE_STOCK_IMBALANCE_SQL = """
+WITH s AS (SELECT nv, sum(qte) AS sold FROM wine_sales WHERE nv IS NOT NULL GROUP BY nv),
+h AS (SELECT nv, sum(qte) AS held FROM (SELECT DISTINCT nv, np, qte FROM wine_stock WHERE nv IS NOT NULL AND np IS NOT NULL) GROUP BY nv),
+b AS (SELECT nv, coalesce(sold, 0) AS sold, coalesce(held, 0) AS held FROM s FULL JOIN h USING (nv))
+SELECT nv, sold, held, CASE WHEN sold > 250 THEN 'sales' ELSE 'stock' END AS big_in FROM b
+WHERE (sold > 250 AND held <= 7500) OR (sold <= 250 AND held > 7500)
+"""

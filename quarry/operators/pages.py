@@ -24,14 +24,6 @@ AD_BLOCK = StructType([
 CELL = StructType([StructField("table_class", StringType()), StructField("row", IntegerType()),
                    StructField("col", IntegerType()), StructField("text", StringType())])
 
-PAGE_FACTS = StructType([
-    StructField("title", StringType()), StructField("h1", StringType()),
-    StructField("links", ArrayType(StringType())),
-    StructField("total", StringType()), StructField("phone", StringType()), StructField("estimate", StringType()),
-    StructField("company", StringType()), StructField("price", StringType()), StructField("change", StringType()),
-    StructField("ads", ArrayType(AD_BLOCK)), StructField("cells", ArrayType(CELL)),
-])
-
 
 def _ad_block(div, base_url):
     link = div.find("a", "ad-link") or div.find("a")
@@ -53,36 +45,31 @@ def _valuation(root):
     return H.first_text(box, "strong") if box is not None else None
 
 
-def page_facts_of(url: str | None, html: str | None) -> dict | None:
-    root = H.parse(html)
-    if root is None:
-        return None
-    base = url or ""
-    return {
-        "title": H.first_text(root, "title"),
-        "h1": H.first_text(root, "h1"),
-        "links": H.links(root, base),
-        "total": H.first_text(root, "span", "total"),
-        "phone": H.first_text(root, "span", "phone"),
-        "estimate": _valuation(root),
-        "company": H.first_text(root, "h1", "company"),
-        "price": H.first_text(root, "span", "price"),
-        "change": H.first_text(root, "span", "change"),
-        "ads": [_ad_block(d, base) for d in root.find_all("div", "ad-card")],
-        "cells": [dict(zip(("table_class", "row", "col", "text"), c)) for c in H.table_cells(root)],
-    }
-
-
-@F.pandas_udf(PAGE_FACTS)
-def _page_facts(url: pd.Series, html: pd.Series) -> pd.DataFrame:
-    rows = [page_facts_of(u, h) for u, h in zip(url, html)]
-    empty = {f.name: None for f in PAGE_FACTS.fields}
-    return pd.DataFrame([r if r is not None else empty for r in rows], columns=[f.name for f in PAGE_FACTS.fields])
-
-
-def page_facts(url: Column | str, html: Column | str) -> Column:
-    """Struct of raw facts parsed from one page (NULL fields for a NULL page)."""
-    return _page_facts(F.col(url) if isinstance(url, str) else url, F.col(html) if isinstance(html, str) else html)
+#: What can be read from a page: its type, and how to find it from the page's root element and URL.
+FACTS = {
+    "title": (StringType(), lambda root, url: H.first_text(root, "title")),
+    "h1": (StringType(), lambda root, url: H.first_text(root, "h1")),
+    "links": (ArrayType(StringType()), H.links),
+    "phone": (StringType(), lambda root, url: H.first_text(root, "span", "phone")),
+    "estimate": (StringType(), lambda root, url: _valuation(root)),
+    "company": (StringType(), lambda root, url: H.first_text(root, "h1", "company")),
+    "price": (StringType(), lambda root, url: H.first_text(root, "span", "price")),
+    "change": (StringType(), lambda root, url: H.first_text(root, "span", "change")),
+    "ads": (ArrayType(AD_BLOCK), lambda root, url: [_ad_block(d, url) for d in root.find_all("div", "ad-card")]),
+    "cells": (ArrayType(CELL), lambda root, url: [dict(zip(CELL.names, c)) for c in H.table_cells(root)]),
+}
+
+
+def page_facts(url: Column | str, html: Column | str, *names: str) -> Column:
+    """Struct of the named ``FACTS`` of one page (NULL fields for a NULL page); nothing else is extracted."""
+    def parse(urls: pd.Series, pages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for page_url, page in zip(urls, pages):
+            root = H.parse(page)
+            rows.append([None if root is None else FACTS[n][1](root, page_url or "") for n in names])
+        return pd.DataFrame(rows, columns=list(names), dtype=object)
+
+    return F.pandas_udf(parse, StructType([StructField(n, FACTS[n][0]) for n in names]))(url, html)
 
 
 def cell_text(cells: Column, table: str, row: Column, col: Column) -> Column:

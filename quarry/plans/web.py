@@ -53,7 +53,7 @@ def _latest(df: DataFrame, key: list[str], order: list[str], value: str = "page_
 def page_titles(spark: SparkSession, base: str) -> DataFrame:
     """Title and first h1 of every stored page of both crawls."""
     def titles(df, source):
-        facts = P.page_facts("url", "html")
+        facts = P.page_facts("url", "html", "title", "h1")
         return (df.where(F.col("html").isNotNull()).select("page_id", facts.alias("f"))
                 .select(F.lit(source).alias("source"), "page_id", "f.title", "f.h1"))
     return titles(_cars(spark, base), "car").unionByName(titles(_quotes(spark, base), "quote"))
@@ -64,7 +64,7 @@ def page_titles(spark: SparkSession, base: str) -> DataFrame:
 def quote_price_history(spark: SparkSession, base: str) -> DataFrame:
     """Price and daily change parsed from every quote page."""
     q = _quotes(spark, base)
-    f = P.page_facts("url", "html")
+    f = P.page_facts("url", "html", "price", "change")
     return q.select("page_id", "ticker", "fetched_at", f.alias("f")).select(
         "page_id", "ticker", "fetched_at",
         parse_number("f.price", QUOTE_NOISE).alias("price"),
@@ -74,7 +74,7 @@ def quote_price_history(spark: SparkSession, base: str) -> DataFrame:
 def quote_table_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every th/td of every table of every quote page as (table_class, row, col, text)."""
     q = _quotes(spark, base)
-    return (q.select("page_id", F.explode(P.page_facts("url", "html")["cells"]).alias("c"))
+    return (q.select("page_id", F.explode(P.page_facts("url", "html", "cells")["cells"]).alias("c"))
             .select("page_id", "c.table_class", "c.row", "c.col", "c.text"))
 
 
@@ -88,7 +88,7 @@ def company_snapshot(spark: SparkSession, base: str) -> DataFrame:
     q = _quotes(spark, base)
     latest = _latest(q, ["ticker"], ["fetched_at", "page_id"])
     pages = q.join(latest.select("page_id"), "page_id", "left_semi")
-    f = pages.select("ticker", "fetched_at", P.page_facts("url", "html").alias("f"))
+    f = pages.select("ticker", "fetched_at", P.page_facts("url", "html", "company", "price", "change", "cells").alias("f"))
     cells = F.col("f.cells")
     fin_row = P.label_row(cells, "financials", "Sales")
     div_row = P.label_row(cells, "dividends", "Dividend Yield")
@@ -145,7 +145,7 @@ def _listing_pages(spark, base):
 
 def listing_records(pages: DataFrame) -> DataFrame:
     """One typed row per ad block of the given listing pages."""
-    blocks = pages.select("page_id", "fetched_at", F.posexplode(P.page_facts("url", "html")["ads"]).alias("i", "a"))
+    blocks = pages.select("page_id", "fetched_at", F.posexplode(P.page_facts("url", "html", "ads")["ads"]).alias("i", "a"))
     title = F.trim(F.col("a.title"))
     rest = F.trim(F.regexp_extract(title, r"^\S+\s+(.*)$", 1))
     return blocks.select(
@@ -174,7 +174,7 @@ def car_listing_records(spark: SparkSession, base: str) -> DataFrame:
 def car_ad_links(spark: SparkSession, base: str) -> DataFrame:
     """Every link target of listing pages, made absolute against the page URL."""
     pages = _listing_pages(spark, base)
-    return (pages.select("page_id", F.explode(P.page_facts("url", "html")["links"]).alias("link"))
+    return (pages.select("page_id", F.explode(P.page_facts("url", "html", "links")["links"]).alias("link"))
             .distinct())
 
 
@@ -209,20 +209,24 @@ def car_valuation_links(spark: SparkSession, base: str, keywords: list[str] = TR
 def _valuations(spark, base):
     cars = _cars(spark, base).where((F.col("status") == 200) & _path(F.col("url")).startswith("/valuation/"))
     segs = F.split(_path(F.col("url")), "/")
-    estimate = F.regexp_extract(F.regexp_replace(P.page_facts("url", "html")["estimate"], r"[  €]", ""),
+    estimate = F.regexp_extract(F.regexp_replace(P.page_facts("url", "html", "estimate")["estimate"], r"[  €]", ""),
                                 r"([0-9]+)", 1)
     return cars.select(
         F.regexp_extract(F.get(segs, 5), r"^([0-9]+)", 1).try_cast("int").alias("year"),
         F.get(segs, 4).alias("version_slug"),
-        F.when(estimate != "", estimate).try_cast("int").alias("estimate"),
-    ).where(F.col("estimate").isNotNull())
+        estimate.try_cast("int").alias("estimate"),
+    )
 
 
 def car_valuation_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Min, max and mean price estimate per (year, version slug) over valuation pages."""
+    """Min, max and mean price estimate per (year, version slug) over valuation pages.
+
+    Pages without an estimate are left out after grouping: a filter on the
+    parsed value would move below the parsing and parse every page twice.
+    """
     return _valuations(spark, base).groupBy("year", "version_slug").agg(
-        F.count(F.lit(1)).alias("n"), F.min("estimate").alias("min_value"), F.max("estimate").alias("max_value"),
-        F.avg("estimate").alias("mean_value"))
+        F.count("estimate").alias("n"), F.min("estimate").alias("min_value"), F.max("estimate").alias("max_value"),
+        F.avg("estimate").alias("mean_value")).where(F.col("n") > 0)
 
 
 def car_listing_valuation(spark: SparkSession, base: str) -> DataFrame:
@@ -235,7 +239,7 @@ def car_listing_valuation(spark: SparkSession, base: str) -> DataFrame:
     ad_pages = cars.where((F.col("status") == 200) & _path(F.col("url")).startswith("/ad/"))
     newest = _latest(ad_pages, ["url"], ["fetched_at", "page_id"])
     phones = (ad_pages.join(newest.select("page_id"), "page_id", "left_semi")
-              .select(F.col("url").alias("ad_url"), P.page_facts("url", "html")["phone"].alias("phone")))
+              .select(F.col("url").alias("ad_url"), P.page_facts("url", "html", "phone")["phone"].alias("phone")))
     stats = car_valuation_stats(spark, base)
     slug = F.replace(F.lower(F.col("version")), F.lit(" "), F.lit("-"))
     return (latest.join(phones, "ad_url", "left").withColumn("version_slug", slug)

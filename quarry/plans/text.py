@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as T
 from quarry.operators.ordering import global_position
-from quarry.session import run_dir
 from quarry.sources import read_lines, read_table
-from quarry.streaming import jobs, upsert
+from quarry.streaming import jobs
 
 LINES = "text_lines"
 
@@ -139,7 +138,10 @@ SELECT path, line_no FROM text_lines WHERE contains(lower(replace(value, chr(304
 
 
 def word_count_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """Run the streaming word counts over the line files and return the kept counts table."""
-    work = work_dir or run_dir(spark, "word_count_stream")
-    jobs.word_counts(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob=f"{LINES}.parquet")
-    return upsert.read_table(spark, f"{work}/table").select("word", "count")
+    """Run the streaming word counts over the line files and return the kept counts table.
+
+    A later call goes on where the last one stopped and reads only new files.
+    """
+    work = work_dir or jobs.work_dir_for(spark, "word_count_stream", base, LINES)
+    jobs.word_counts(spark, jobs.arriving(base, LINES), work)
+    return jobs.word_counts_table(spark, work).select("word", "count")

@@ -17,9 +17,8 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from quarry.functions.numbers import digits_int, parse_number
 from quarry.operators import pages as P
 from quarry.operators.ordering import global_position
-from quarry.session import run_dir
 from quarry.sources import read_table
-from quarry.streaming import jobs, upsert
+from quarry.streaming import jobs
 
 # Separators dropped before reading a quote number: white space, no-break
 # space, thousands commas, brackets and percent signs.
@@ -257,10 +256,13 @@ def car_price_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 1
 
 
 def car_pages_latest(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """Run the streaming newest-fetch-per-URL upsert over the crawl files and return the kept table."""
-    work = work_dir or run_dir(spark, "car_pages_latest")
-    jobs.latest_pages(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob="car_pages.parquet")
-    return upsert.read_table(spark, f"{work}/table").select("url", "page_id", "fetched_at", "html")
+    """Run the streaming newest-fetch-per-URL upsert over the crawl files and return the kept table.
+
+    A later call goes on where the last one stopped and reads only new files.
+    """
+    work = work_dir or jobs.work_dir_for(spark, "car_pages_latest", base, "car_pages")
+    jobs.latest_pages(spark, jobs.arriving(base, "car_pages"), work)
+    return jobs.latest_pages_table(spark, work).select("url", "page_id", "fetched_at", "html")
 
 
 CAR_PAGES_LATEST_SQL = """

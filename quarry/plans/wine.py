@@ -22,7 +22,7 @@ from quarry.operators.dependencies import (attribute_closure, check_keys, discov
                                            fd_violations)
 from quarry.operators.normalize import decompose, extract_entity, extract_facts
 from quarry.session import run_dir
-from quarry.streaming import jobs, upsert
+from quarry.streaming import jobs
 from quarry.sources import read_table
 
 SALES = "wine_sales"
@@ -593,10 +593,13 @@ def wine_key_discovery(spark: SparkSession, base: str, max_size: int = 3) -> Dat
 
 
 def daily_sales_stream(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
-    """Run the streaming per-day, per-region totals over the ledger files and return the kept table."""
-    work = work_dir or run_dir(spark, "daily_sales_stream")
-    jobs.daily_sales_totals(spark, base, f"{work}/table", f"{work}/checkpoint", file_glob=f"{SALES}.parquet")
-    return upsert.read_table(spark, f"{work}/table").select("dates", "region", "n_sales", "bottles")
+    """Run the streaming per-day, per-region totals over the ledger files and return the kept table.
+
+    A later call goes on where the last one stopped and reads only new files.
+    """
+    work = work_dir or jobs.work_dir_for(spark, "daily_sales_stream", base, SALES)
+    jobs.daily_sales_totals(spark, jobs.arriving(base, SALES), work)
+    return jobs.daily_sales_table(spark, work).select("dates", "region", "n_sales", "bottles")
 
 
 DAILY_SALES_STREAM_SQL = """

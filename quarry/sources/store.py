@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import shared_dir
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -29,7 +30,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], version: str) -
     """A digest of ``version`` and the names, sizes and modification times of all files under ``paths``."""
     entries = [version]
     for path in paths:
-        fs, root = _hadoop(spark, path)
+        fs, root = hadoop_path(spark, path)
         files = fs.listFiles(root, True)
         while files.hasNext():
             st = files.next()
@@ -38,7 +39,7 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], version: str) -
 
 
 def _committed(spark: SparkSession, root: str) -> list[str]:
-    fs, commits = _hadoop(spark, f"{root}/_commits")
+    fs, commits = hadoop_path(spark, f"{root}/_commits")
     return sorted(st.getPath().getName() for st in fs.listStatus(commits)) if fs.exists(commits) else []
 
 
@@ -50,7 +51,7 @@ def stored(spark: SparkSession, name: str, inputs: Sequence[str], version: str,
     if not done:
         attempt = uuid.uuid4().hex
         save(f"{root}/attempt={attempt}")
-        fs, marker = _hadoop(spark, f"{root}/_commits/{attempt}")
+        fs, marker = hadoop_path(spark, f"{root}/_commits/{attempt}")
         fs.create(marker, False).close()
         done = _committed(spark, root)
     return load(f"{root}/attempt={done[0]}")

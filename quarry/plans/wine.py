@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import quantified as Q
+from quarry.functions.text import capped_label
 from quarry.operators.dependencies import (attribute_closure, check_keys, discover_fds, discover_keys,
                                            fd_violations)
 from quarry.operators.normalize import decompose, extract_entity, extract_facts
 from quarry.session import run_dir
 from quarry.streaming import jobs
-from quarry.sources import read_table
+from quarry.sources import publish, read_table
 
 SALES = "wine_sales"
 STOCK = "wine_stock"
@@ -70,29 +71,34 @@ def _stock(spark, base):
 # ------------------------------------------------------- normalisation jobs
 
 def normalize_wine_sales(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Split the sales ledger into wines_sold, buyers, places and sales_facts and save them.
+    """Split the sales ledger into wines_sold, buyers, places and sales_facts and save them in place of earlier ones.
 
-    Returns one row per target with its row count.
+    Returns one row per target with its row count; ``current_output`` finds
+    the folder that holds the tables.
     """
     sales = _sales(spark, base)
     out_dir = out_dir or run_dir(spark, "normalize_wine_sales")
-    return decompose(spark, {
+    counts = decompose(spark, {
         "wines_sold": wines_sold(sales),
         "buyers": buyers(sales),
         "places": places(sales),
         "sales_facts": sales_facts(sales),
     }, out_dir)
+    publish(spark, "normalize_wine_sales", out_dir)
+    return counts
 
 
 def normalize_wine_stock(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Split the production table into wines_produced, producers and bottles and save them."""
+    """Split the production table into wines_produced, producers and bottles and save them in place of earlier ones."""
     stock = _stock(spark, base)
     out_dir = out_dir or run_dir(spark, "normalize_wine_stock")
-    return decompose(spark, {
+    counts = decompose(spark, {
         "wines_produced": wines_produced(stock),
         "producers": producers(stock),
         "bottles": bottles(stock),
     }, out_dir)
+    publish(spark, "normalize_wine_stock", out_dir)
+    return counts
 
 
 NORMALIZE_WINE_SALES_SQL = """
@@ -328,8 +334,7 @@ WHERE s.nb IS NOT NULL AND s.nb <> (SELECT nb FROM r)
 def buyer_purchase_label(spark: SparkSession, base: str, cap: int = 10) -> DataFrame:
     """Purchases per buyer with a report label: the count below ``cap``, else 'many'."""
     per = _sales(spark, base).where(F.col("nb").isNotNull()).groupBy("nb").agg(F.count(F.lit(1)).alias("n_sales"))
-    label = F.when(F.col("n_sales") < cap, F.col("n_sales").cast("string")).otherwise(F.lit("many"))
-    return per.select("nb", "n_sales", label.alias("label"))
+    return per.select("nb", "n_sales", capped_label(F.col("n_sales"), cap).alias("label"))
 
 
 BUYER_PURCHASE_LABEL_SQL = """

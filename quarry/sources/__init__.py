@@ -2,7 +2,8 @@
 
 from quarry.sources.tables import (read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
                                    read_table, table_schema)
-from quarry.sources.sinks import read_back, save_table, write_csv, write_parquet
+from quarry.sources.sinks import current_output, publish, read_back, save_table, write_csv, write_parquet
 
 __all__ = ["read_table", "read_lines", "read_parquet_parts", "read_csv", "read_json_records", "read_pages",
-           "table_schema", "write_parquet", "write_csv", "read_back", "save_table"]
+           "table_schema", "write_parquet", "write_csv", "read_back", "save_table",
+           "publish", "current_output"]

@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from quarry.sources import (read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
+from quarry.plans.wine import normalize_wine_stock
+from quarry.sources import (current_output, read_csv, read_json_records, read_lines, read_pages, read_parquet_parts,
                             save_table, write_csv, write_parquet)
 
 
@@ -58,3 +59,13 @@ def test_save_table_never_replaces(spark):
     assert spark.table("quarry_test_sizes").count() == 5
     with pytest.raises(Exception):
         write_parquet(spark.range(3), os.path.join(work, "t"))
+
+
+def test_second_run_replaces_the_current_output(spark, small, odd):
+    folders = []
+    for base in (small, odd):
+        counts = {r.target: r.rows for r in normalize_wine_stock(spark, base).collect()}
+        folders.append(current_output(spark, "normalize_wine_stock"))
+    assert folders[0] != folders[1]
+    assert {t: spark.read.parquet(f"{folders[1]}/{t}").count() for t in counts} == counts
+    assert current_output(spark, "never ran") is None

@@ -69,7 +69,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """The group of documents that each document reaches through links of at least 90 % common three-word sequences."""
-    return near_copy_groups(read_table(spark, base, "documents"))
+    return near_copy_groups(read_table(spark, base, "documents"), percent=90, n_words=3)
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Near copies by an exact Jaccard join on sets of three-word sequences (shingles).
+"""Near copies by an exact Jaccard join on sets of word sequences (shingles).
 
 Documents of equal sets are joined by a digest first; the rest of the work is
 on distinct sets. Small and large sets are then handled apart:
@@ -7,8 +7,8 @@ on distinct sets. Small and large sets are then handled apart:
   share. Sets that list the same subset are linked with the smaller sets among
   them, so one link from each to one of those is enough.
 * Large sets look in inverted lists. In an order of all shingles with rare
-  words first, two linked sets share one of their first shingles, about a
-  tenth of each set. All lists led by the same smallest document form a
+  words first, two linked sets share one of their first shingles: a tenth of
+  each set if they must be 90 % alike. All lists led by the same smallest document form a
   block. Its sets are first compared by bitmaps in which every element flips
   one bit, which can differ in no more bits than the sets in elements; texts
   that may be linked are then fetched and compared exactly, with the overlaps
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.texts import LOWER, blocks, mixed, prefix_sums, range_hashes, settled, triples, word_spans
+from quarry.llm.texts import LOWER, blocks, mixed, prefix_sums, range_hashes, sequences, settled, word_spans
 
 #: Hashed words whose counts order the shingles.
 WORD_SLOTS = 1 << 16
@@ -77,23 +77,25 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return range_hashes(prefix_sums(LOWER[data]), starts, ends), firsts
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of a text's three-word sequences in order; with fewer words, of the whole sequence."""
-    if len(words) >= 3:
-        return triples(words)
+def _shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of a text's sequences of ``n`` words in order; with fewer words, of the whole sequence."""
+    if len(words) >= n:
+        return sequences(words, n)
     return mixed(np.add.reduce(words * np.arange(3, 3 + 2 * len(words), 2, dtype=np.uint64), keepdims=True)) if len(words) else words
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each hashed word in this partition; texts of n words, while few, count at -n."""
-    words, texts = np.zeros(WORD_SLOTS, np.int64), np.zeros(MOST_LISTED + 3, np.int64)
-    for batch in batches:
-        for _, data, offsets in blocks(batch.column(0)):
-            hashes, firsts = _words(data, offsets)
-            words += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=WORD_SLOTS)
-            texts += np.bincount(np.minimum(np.diff(firsts), len(texts) - 1), minlength=len(texts))
-    slots = np.flatnonzero(words)
-    yield pa.RecordBatch.from_pydict({"slot": np.append(slots, -np.arange(1, len(texts))), "n": np.append(words[slots], texts[1:])})
+def _word_counts(longest: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Occurrences of each hashed word in this partition; texts of n words, up to ``longest``, count at -n."""
+        words, texts = np.zeros(WORD_SLOTS, np.int64), np.zeros(longest + 2, np.int64)
+        for batch in batches:
+            for _, data, offsets in blocks(batch.column(0)):
+                hashes, firsts = _words(data, offsets)
+                words += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=WORD_SLOTS)
+                texts += np.bincount(np.minimum(np.diff(firsts), longest + 1), minlength=longest + 2)
+        slots = np.flatnonzero(words)
+        yield pa.RecordBatch.from_pydict({"slot": np.append(slots, -np.arange(1, longest + 1)), "n": np.append(words[slots], texts[1:-1])})
+    return count
 
 
 def _subset_keys(shingles: np.ndarray, largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,14 +163,14 @@ def _maybe_linked(percent: int):
     return link
 
 
-def _linked(percent: int):
+def _linked(percent: int, n_words: int):
     def link(block: pa.Table) -> pa.Table:
         ids, sets = [], []
         for batch in block.select(["doc_id", "text"]).to_batches():
             for first, data, offsets in blocks(batch.column(1)):
                 hashes, firsts = _words(data, offsets)
                 ids += batch.column(0).slice(first, len(offsets) - 1).to_pylist()
-                sets += [np.unique(_shingles(hashes[s:e])) for s, e in zip(firsts[:-1], firsts[1:])]
+                sets += [np.unique(_shingles(hashes[s:e], n_words)) for s, e in zip(firsts[:-1], firsts[1:])]
         size, shared = np.array([len(s) for s in sets]), _overlaps(sets)
         return _stars(np.array(ids), 100 * shared >= percent * (size[:, None] + size[None, :] - shared))
     return link
@@ -185,13 +187,14 @@ def _dealt(members: DataFrame) -> DataFrame:
         "lead", "doc_id", "n_shingles", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_copy_groups(docs: DataFrame, percent: int = 80, n_words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near copies of each document, as ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    Two documents are linked if their sets of lower-cased (A-Z) three-word
-    sequences have a Jaccard similarity of at least ``percent`` hundredths; a
-    text of one or two words has that sequence as its only element. A group
-    is all that can be reached by links, named by its smallest id.
+    Two documents are linked if their sets of lower-cased (A-Z) sequences of
+    ``n_words`` words have a Jaccard similarity of at least ``percent``
+    hundredths; a text of fewer words has its whole sequence as its only
+    element. A group is all that can be reached by links, named by its
+    smallest id.
 
     NULL, empty and white-space texts have no shingles and are linked with
     nothing. Rows with a NULL id are in no group: their ``component_id`` is
@@ -199,20 +202,20 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
     gives an empty result. Other columns are not read. Ids are whole numbers.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    found = {r["slot"]: r["n"] for r in texts.select("text").mapInArrow(_word_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()}
-    largest = boundary({n - 2: found.get(-n, 0) for n in range(3, MOST_LISTED + 2)}, percent)
+    found = {r["slot"]: r["n"] for r in texts.select("text").mapInArrow(_word_counts(MOST_LISTED + n_words - 1), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()}
+    largest = boundary({n: found.get(1 - n - n_words, 0) for n in range(1, MOST_LISTED + 1)}, percent)
     smallest_heavy = -(-percent * (largest + 1) // 100)
     rarity = np.log2([1 + found.get(k, 0) for k in range(WORD_SLOTS)])
 
     def keys_of(words: np.ndarray) -> tuple[int, bytes, bytes, np.ndarray, np.ndarray, np.ndarray]:
-        shingles = _shingles(words)
+        shingles = _shingles(words, n_words)
         distinct, where = np.unique(shingles, return_index=True)
         n = len(distinct)
         small, large = _subset_keys(distinct, largest, percent) if 0 < n <= largest else (distinct[:0], distinct[:0])
         heavy = distinct[:0]
         if n >= smallest_heavy and n:
             each = rarity[(words >> np.uint64(48)).astype(np.int64)]
-            weight = each[:-2] + each[1:-1] + each[2:] if len(words) >= 3 else np.zeros(1)
+            weight = sum(each[k:k + len(shingles)] for k in range(n_words)) if len(words) >= n_words else np.zeros(1)
             heavy = distinct[np.lexsort((distinct, np.round(weight[where], 6)))[:_prefix(n, percent)]]
         bitmap = np.packbits(np.bincount((distinct & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) % 2).tobytes()
         return n, hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), bitmap, small, large, heavy
@@ -245,7 +248,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
         _maybe_linked(percent), "a long, b long").distinct(), "shingle-links")
     members = maybe.select(F.col("b").alias("lead"), F.col("a").alias("doc_id")).unionAll(maybe.select(F.col("b").alias("lead"), F.col("b").alias("doc_id"))).distinct()
     compared = _dealt(members.join(leads.select("doc_id", "n_shingles"), "doc_id")).join(texts, "doc_id").groupBy(*block).applyInArrow(
-        _linked(percent), "a long, b long")
+        _linked(percent, n_words), "a long, b long")
 
     links = compared.unionAll(listed.where("light").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     groups = connected_components(links)
@@ -255,9 +258,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id",
     return named.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame, percent: int = 90, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = 80, n_words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the smallest id of their group of near copies, with all their columns; rows with a NULL id stay."""
     names = [f"c{i}" for i in range(len(docs.columns))]
-    gone = near_copy_groups(docs, percent, doc_id, text).where("doc_id <> component_id").select("doc_id").distinct()
+    gone = near_copy_groups(docs, percent, n_words, doc_id, text).where("doc_id <> component_id").select("doc_id").distinct()
     rows = docs.toDF(*names)
     return rows.join(gone, rows[names[docs.columns.index(doc_id)]] == gone["doc_id"], "left_anti").toDF(*docs.columns)

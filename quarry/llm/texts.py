@@ -107,7 +107,10 @@ def rows_of(firsts: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
 
 
-def triples(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of every three consecutive word hashes."""
-    a, b, c = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
-    return mixed(hashes[:-2] * a + hashes[1:-1] * b + hashes[2:] * c)
+def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of every ``n`` consecutive word hashes; none if there are fewer words."""
+    count = max(0, len(hashes) - n + 1)
+    total = np.zeros(count, np.uint64)
+    for k, factor in enumerate(mixed(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)):
+        total += hashes[k:k + count] * factor
+    return mixed(total)

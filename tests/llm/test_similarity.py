@@ -9,13 +9,13 @@ from quarry.llm.similarity import drop_near_copies, near_copy_groups
 from tests.llm.rows import WORD, documents, odd_texts, prose
 
 
-def shingles(text):
+def shingles(text, n):
     words = WORD.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
-    return set(zip(words, words[1:], words[2:])) if len(words) >= 3 else {tuple(words)} - {()}
+    return set(zip(*(words[k:] for k in range(n)))) if len(words) >= n else {tuple(words)} - {()}
 
 
-def plain_groups(texts, percent):
-    sets = [shingles(t) for t in texts]
+def plain_groups(texts, percent, n_words):
+    sets = [shingles(t, n_words) for t in texts]
     group = list(range(len(texts)))
     def find(k):
         while group[k] != k:
@@ -37,8 +37,8 @@ def edited(draw, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [1000, 12])
-def test_groups_match_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,percent,n_words", [(1000, 90, 3), (12, 90, 3), (12, 80, 5)])
+def test_groups_match_all_pairs(spark, monkeypatch, block, percent, n_words):
     monkeypatch.setattr(similarity, "BLOCK_DOCS", block)
     draw = random.Random(block)
     texts = odd_texts()
@@ -46,8 +46,8 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
         base = prose(draw, size)
         texts += [base] + [edited(draw, base, draw.randint(0, 1 + size // 40)) for _ in range(14)]
     draw.shuffle(texts)
-    got = sorted(map(tuple, near_copy_groups(documents(spark, texts).repartition(5)).collect()))
-    assert got == plain_groups(texts, 90)
+    got = sorted(map(tuple, near_copy_groups(documents(spark, texts).repartition(5), percent, n_words).collect()))
+    assert got == plain_groups(texts, percent, n_words)
 
 
 def test_boundary_follows_cost():

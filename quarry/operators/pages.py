@@ -50,6 +50,8 @@ FACTS = {
     "title": (StringType(), lambda root, url: H.first_text(root, "title")),
     "h1": (StringType(), lambda root, url: H.first_text(root, "h1")),
     "links": (ArrayType(StringType()), H.links),
+    "contact": (StringType(), lambda root, url: H.first_text(root, "div", "contact")),
+    "desc": (StringType(), lambda root, url: H.first_text(root, "p", "desc")),
     "phone": (StringType(), lambda root, url: H.first_text(root, "span", "phone")),
     "estimate": (StringType(), lambda root, url: _valuation(root)),
     "company": (StringType(), lambda root, url: H.first_text(root, "h1", "company")),

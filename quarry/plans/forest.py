@@ -125,13 +125,17 @@ def prepare_train(train: DataFrame) -> DataFrame:
     return _with_distance(fixed)
 
 
+def fill_negatives(plots: DataFrame, fills) -> DataFrame:
+    """Replace negatives by ``fills[column]`` and add distance_to_hydro; no row dropped."""
+    fixed = plots.select(*[
+        (F.when(F.col(c) < 0, fills[c]).otherwise(F.col(c).cast("double")).alias(c) if c in IMPUTED else F.col(c))
+        for c in plots.columns])
+    return _with_distance(fixed)
+
+
 def prepare_test(test: DataFrame) -> DataFrame:
     """Replace negatives by the column mean over all rows and add distance_to_hydro; no row dropped."""
-    means = test.select(F.struct(*[F.avg(c).alias(c) for c in IMPUTED])).scalar()
-    fixed = test.select(*[
-        (F.when(F.col(c) < 0, means[c]).otherwise(F.col(c).cast("double")).alias(c) if c in IMPUTED else F.col(c))
-        for c in test.columns])
-    return _with_distance(fixed)
+    return fill_negatives(test, test.select(F.struct(*[F.avg(c).alias(c) for c in IMPUTED])).scalar())
 
 
 def forest_prepare_train(spark: SparkSession, base: str) -> DataFrame:

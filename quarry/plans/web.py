@@ -196,6 +196,32 @@ def car_page_plan(spark: SparkSession, base: str, per_page: int = ADS_PER_PAGE)
     return plan.select("region", "version", "page", url.alias("url"))
 
 
+def car_crawl_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Planned listing pages and linked ads that were never fetched successfully, with the number of failed tries."""
+    listings = car_page_plan(spark, base).select("url", F.lit("listing").alias("kind"))
+    ads = car_ad_links(spark, base).select(F.col("link").alias("url"), F.lit("ad").alias("kind")).where(
+        _path(F.col("url")).startswith("/ad/"))
+    wanted = listings.unionByName(ads).where(F.col("url").isNotNull()).distinct()
+    tries = _cars(spark, base).groupBy("url").agg(F.count_if(F.col("status") == 200).alias("good"),
+                                                  F.count_if(F.col("status") != 200).alias("failed"))
+    return wanted.join(tries, "url", "left").where(F.coalesce("good", F.lit(0)) == 0).select(
+        "url", "kind", F.coalesce("failed", F.lit(0)).alias("failed_fetches"))
+
+
+def ad_contacts(pages: DataFrame) -> DataFrame:
+    """Heading, description and seller phone of saved ad pages, one row per page with a contact box.
+
+    ``pages`` is what ``read_pages`` returns; files are named ``<page_id>.html``.
+    """
+    facts = pages.select(F.regexp_extract("path", r"([0-9]+)\.html$", 1).try_cast("bigint").alias("page_id"),
+                         P.page_facts("path", "html", "contact", "h1", "desc", "phone").alias("f"))
+    clean = lambda c: F.replace(c, F.lit("\u00a0"), F.lit(" "))
+    # Only pages with a contact box give an element here, so no filter on the parsed value parses them again.
+    found = facts.select("page_id", F.explode(F.when(F.col("f.contact").isNotNull(), F.array("f"))).alias("f"))
+    return found.select("page_id", clean(F.col("f.h1")).alias("heading"), clean(F.col("f.desc")).alias("description"),
+                        F.substring(clean(F.col("f.phone")), 1, 14).alias("phone"))
+
+
 def car_valuation_links(spark: SparkSession, base: str, keywords: list[str] = TRIM_KEYWORDS) -> DataFrame:
     """Valuation page URLs tagged with the first listed trim keyword they contain; the rest dropped."""
     cars = _cars(spark, base).where((F.col("status") == 200) & _path(F.col("url")).startswith("/valuation/"))

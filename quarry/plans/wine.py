@@ -70,24 +70,53 @@ def _stock(spark, base):
 
 # ------------------------------------------------------- normalisation jobs
 
+def sales_tables(sales: DataFrame) -> dict[str, DataFrame]:
+    """The normalised tables of the sales ledger by name."""
+    return {"wines_sold": wines_sold(sales), "buyers": buyers(sales), "places": places(sales), "sales_facts": sales_facts(sales)}
+
+
 def normalize_wine_sales(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Split the sales ledger into wines_sold, buyers, places and sales_facts and save them in place of earlier ones.
 
     Returns one row per target with its row count; ``current_output`` finds
     the folder that holds the tables.
     """
-    sales = _sales(spark, base)
     out_dir = out_dir or run_dir(spark, "normalize_wine_sales")
-    counts = decompose(spark, {
-        "wines_sold": wines_sold(sales),
-        "buyers": buyers(sales),
-        "places": places(sales),
-        "sales_facts": sales_facts(sales),
-    }, out_dir)
+    counts = decompose(spark, sales_tables(_sales(spark, base)), out_dir)
     publish(spark, "normalize_wine_sales", out_dir)
     return counts
 
 
+def wine_tables_reload(spark: SparkSession, base: str, until: str = "2018-01-01 00:00:00") -> DataFrame:
+    """Load the normalised sales tables from rows entered before ``until``, then load all rows over them.
+
+    Returns the rows of each table after either load. The second load
+    overwrites the first, which this run wrote itself; ``current_output`` finds
+    the folder in which each table lies under its name.
+    """
+    sales, out_dir = _sales(spark, base), run_dir(spark, "wine_tables_reload")
+    sizes = []
+    for rows in (sales.where(F.col("entered_at") < F.lit(until).cast("timestamp_ntz")), sales):
+        for name, table in sales_tables(rows).items():
+            table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        sizes.append({name: spark.read.parquet(f"{out_dir}/{name}").count() for name in sales_tables(rows)})
+    publish(spark, "wine_tables_reload", out_dir)
+    return spark.createDataFrame([(name, sizes[0][name], n) for name, n in sizes[1].items()],
+                                 "target string, rows_before bigint, rows_after bigint")
+
+
+WINE_TABLES_RELOAD_SQL = """
+WITH s AS (SELECT *, coalesce(entered_at < TIMESTAMP '2018-01-01', false) AS early FROM wine_sales),
+w AS (SELECT DISTINCT nv, cru, degre, mill, early FROM s WHERE nv IS NOT NULL),
+b AS (SELECT DISTINCT nb, nom, prenom, type, early FROM s WHERE nb IS NOT NULL),
+p AS (SELECT DISTINCT lieu, region, early FROM s WHERE lieu IS NOT NULL)
+SELECT 'wines_sold' AS target, count(*) FILTER (early) AS rows_before, count(DISTINCT (nv, cru, degre, mill)) AS rows_after FROM w
+UNION ALL SELECT 'buyers', count(*) FILTER (early), count(DISTINCT (nb, nom, prenom, type)) FROM b
+UNION ALL SELECT 'places', count(*) FILTER (early), count(DISTINCT (lieu, region)) FROM p
+UNION ALL SELECT 'sales_facts', count(*) FILTER (early), count(*) FROM s WHERE nv IS NOT NULL AND nb IS NOT NULL AND lieu IS NOT NULL
+"""
+
+
 def normalize_wine_stock(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Split the production table into wines_produced, producers and bottles and save them in place of earlier ones."""
     stock = _stock(spark, base)
@@ -649,3 +678,33 @@ b AS (SELECT nv, coalesce(sold, 0) AS sold, coalesce(held, 0) AS held FROM s FUL
 SELECT nv, sold, held, CASE WHEN sold > 250 THEN 'sales' ELSE 'stock' END AS big_in FROM b
 WHERE (sold > 250 AND held <= 7500) OR (sold <= 250 AND held > 7500)
 """
+
+
+def cru_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of crus with common buyers: how many, their share of the first cru's buyers, and the lift over chance.
+
+    Buyers with the same set of crus are counted together first, so pairs are
+    formed once per set and not once per buyer.
+    """
+    sales = _sales(spark, base).where(F.col("nb").isNotNull() & F.col("cru").isNotNull())
+    baskets = sales.groupBy("nb").agg(F.array_sort(F.collect_set("cru")).alias("crus")).groupBy("crus").agg(F.count("*").alias("n"))
+    pairs = baskets.select("crus", "n", F.explode("crus").alias("cru_a")).select("cru_a", "n", F.explode("crus").alias("cru_b"))
+    both = pairs.groupBy("cru_a", "cru_b").agg(F.sum("n").alias("buyers_both"))
+    alone = both.where(F.col("cru_a") == F.col("cru_b"))  # a cru with itself: all its buyers
+    total = baskets.select(F.sum("n")).scalar()
+    return (both.where(F.col("cru_a") != F.col("cru_b"))
+            .join(alone.select("cru_a", F.col("buyers_both").alias("buyers_a")), "cru_a")
+            .join(alone.select("cru_b", F.col("buyers_both").alias("buyers_b")), "cru_b")
+            .select("cru_a", "cru_b", "buyers_a", "buyers_b", "buyers_both",
+                    (F.col("buyers_both") / F.col("buyers_a")).alias("confidence"),
+                    (F.col("buyers_both") * total / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift")))
+
+
+CRU_AFFINITY_SQL = """
+WITH s AS (SELECT DISTINCT nb, cru FROM wine_sales WHERE nb IS NOT NULL AND cru IS NOT NULL),
+c AS (SELECT cru, count(*) AS n FROM s GROUP BY cru),
+p AS (SELECT a.cru AS cru_a, b.cru AS cru_b, count(*) AS n FROM s a JOIN s b ON a.nb = b.nb AND a.cru <> b.cru GROUP BY ALL)
+SELECT cru_a, cru_b, ca.n AS buyers_a, cb.n AS buyers_b, p.n AS buyers_both, p.n / ca.n AS confidence,
+       p.n * (SELECT count(DISTINCT nb) FROM s) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.cru = cru_a JOIN c cb ON cb.cru = cru_b
+"""

@@ -40,7 +40,7 @@ from quarry.llm.texts import LOWER, blocks, mixed, prefix_sums, range_hashes, se
 WORD_SLOTS = 1 << 16
 #: Sets larger than this never list subsets.
 MOST_LISTED = 40
-#: Bits of a set's bitmap.
+#: Bits of a small set's bitmap; it doubles until it has as many bits as the set has elements.
 BITS = 2048
 #: Documents and shingles that one task compares at once.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 3_000_000
@@ -152,14 +152,34 @@ def _stars(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
     return pa.table({"a": ids[member], "b": ids[root[member]]})
 
 
+def _bitmap(distinct: np.ndarray) -> bytes:
+    """One bit per slot, flipped by every element that falls on it."""
+    width = BITS
+    while width < len(distinct):
+        width *= 2
+    return np.packbits(np.bincount((distinct & np.uint64(width - 1)).astype(np.int64), minlength=width) % 2).tobytes()
+
+
+def _folded(bitmaps: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps of at least ``width`` bits brought down to that width, one row of bits each."""
+    rows = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, width // 8), axis=0) for b in bitmaps]
+    return np.unpackbits(np.stack(rows), axis=1).astype(np.float32)
+
+
 def _maybe_linked(percent: int):
     def link(block: pa.Table) -> pa.Table:
-        """Links that the bitmaps do not rule out."""
+        """Links that neither the sizes of the sets nor their bitmaps rule out."""
         ids, size = (block[c].to_numpy().astype(np.int64) for c in ("doc_id", "n_shingles"))
-        bits = np.unpackbits(np.frombuffer(b"".join(block["bitmap"].to_pylist()), np.uint8).reshape(len(ids), -1), axis=1).astype(np.float32)
-        ones = bits.sum(axis=1)
-        differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
-        return _stars(ids, (100 + percent) * differ <= (100 - percent) * (size[:, None] + size[None, :]))
+        bitmaps = block["bitmap"].to_pylist()
+        widths = np.array([8 * len(b) for b in bitmaps])
+        maybe = 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
+        for width in np.unique(widths).tolist():
+            wide = np.flatnonzero(widths >= width)
+            bits = _folded([bitmaps[k] for k in wide], width)
+            ones = bits.sum(axis=1)
+            differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+            maybe[np.ix_(wide, wide)] &= (100 + percent) * differ <= (100 - percent) * (size[wide][:, None] + size[wide][None, :])
+        return _stars(ids, maybe)
     return link
 
 
@@ -217,8 +237,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, n_words: int = 5, doc_i
             each = rarity[(words >> np.uint64(48)).astype(np.int64)]
             weight = sum(each[k:k + len(shingles)] for k in range(n_words)) if len(words) >= n_words else np.zeros(1)
             heavy = distinct[np.lexsort((distinct, np.round(weight[where], 6)))[:_prefix(n, percent)]]
-        bitmap = np.packbits(np.bincount((distinct & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) % 2).tobytes()
-        return n, hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), bitmap, small, large, heavy
+        return n, hashlib.blake2b(distinct.tobytes(), digest_size=16).digest(), _bitmap(distinct), small, large, heavy
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

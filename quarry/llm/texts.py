@@ -7,7 +7,9 @@ never uses those byte values inside a longer character.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Longest byte range that is hashed by a polynomial.
+POLYNOMIAL = 256
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -77,18 +81,35 @@ def _grown(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums from which ``range_hashes`` reads the hash of any byte range."""
+class Sums(NamedTuple):
+    """Bytes with the running polynomial sums of all their prefixes."""
+
+    data: np.ndarray
+    sums: np.ndarray
+
+
+def prefix_sums(data: np.ndarray) -> Sums:
+    """What ``range_hashes`` needs to hash any byte range of ``data``."""
     up, _ = _grown(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return sums
-
-
-def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte ranges [start, end), equal for equal bytes wherever they stand."""
-    _, down = _grown(len(sums) - 1)
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return Sums(data, sums)
+
+
+def range_hashes(text: Sums, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte ranges [start, end), equal for equal bytes wherever they stand.
+
+    Polynomials modulo 2 ** 64 are equal for some pairs of regular strings of
+    1,024 bytes, whatever the base, so ranges above ``POLYNOMIAL`` bytes are
+    hashed by BLAKE2.
+    """
+    _, down = _grown(len(text.data))
+    out = mixed((text.sums[ends] - text.sums[starts]) * down[starts])
+    long = np.flatnonzero(ends - starts > POLYNOMIAL)
+    if len(long):
+        digests = [hashlib.blake2b(text.data[s:e], digest_size=8).digest() for s, e in zip(starts[long].tolist(), ends[long].tolist())]
+        out[long] = np.frombuffer(b"".join(digests), np.uint64)
+    return out
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

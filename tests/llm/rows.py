@@ -28,3 +28,11 @@ def odd_texts() -> list:
     long = prose(draw, 30_000)
     return [None, "", " \t\n\x0b\x0c\r", "word", "word", "wo rd", "a b  c\n\n　d", "###$$$ 1234 |", "é ß ñ 漢字 🙂 x",
             "the end\n\nthe end\n the end", "x" * 5000, long, long + " more", "a b", "A B", "\x00\x01 nul"]
+
+
+def colliding_words() -> tuple[str, str]:
+    """Two different words of 1,024 letters whose polynomial hashes modulo 2 ** 64 are equal for every base."""
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    return one, other

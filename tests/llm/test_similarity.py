@@ -6,7 +6,7 @@ import pytest
 from quarry.llm import similarity
 from quarry.llm.components import connected_components
 from quarry.llm.similarity import drop_near_copies, near_copy_groups
-from tests.llm.rows import WORD, documents, odd_texts, prose
+from tests.llm.rows import WORD, colliding_words, documents, odd_texts, prose
 
 
 def shingles(text, n):
@@ -73,3 +73,12 @@ def test_components_of_a_long_chain(spark):
     links = list(zip(order[:200], order[1:200])) + list(zip(order[200:], order[201:])) + [(5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: min(part) for part in (order[:200], order[200:]) for k in part}
+
+
+def test_long_documents_and_colliding_words(spark):
+    draw = random.Random(10)
+    long = prose(draw, 12_000)
+    texts = [*colliding_words(), long, edited(draw, long, 40), prose(draw, 12_000), prose(draw, 9_000), edited(draw, long, 4000), prose(draw, 5000)]
+    got = sorted(map(tuple, near_copy_groups(documents(spark, texts), 80, 5).collect()))
+    assert got == plain_groups(texts, 80, 5)
+    assert [r[2] for r in got[:4]] == [0, 1, 2, 2]

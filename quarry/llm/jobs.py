@@ -14,6 +14,7 @@ from quarry.llm.likelihood import text_likelihoods
 from quarry.llm.mixing import mix_sources
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import COUNTS, breaks_rules, fit_quality, isolation_path, text_counts
+from quarry.llm.quality_svm import fit_quality_machine, quality_score
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.similarity import near_copy_groups
 from quarry.llm.texts import id_remainder, settled
@@ -61,6 +62,15 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & (F.col("path") >= forest.shortest)).alias("kept"), "path")
 
 
+def learned_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of each document's text; labels of two thirds of the documents, chosen by id, are learned from."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = id_remainder("doc_id", 3) == 1
+    model = fit_quality_machine(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, "text").alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens; ``ids_crc32`` is the checksum of each piece's ids."""
     pieces = pack_documents(read_table(spark, base, "documents"), os.environ["TOKENIZER_DIR"])

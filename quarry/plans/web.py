@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from quarry.functions.numbers import digits_int, parse_number
 from quarry.operators import pages as P
+from quarry.operators.history import with_previous
 from quarry.operators.ordering import global_position
 from quarry.sources import read_table
 from quarry.streaming import jobs
@@ -70,6 +71,14 @@ def quote_price_history(spark: SparkSession, base: str) -> DataFrame:
         parse_number("f.change", QUOTE_NOISE).alias("change_pct"))
 
 
+def quote_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of a stock's price from one fetched page to the next; unreadable prices and repeats are left out."""
+    prices = quote_price_history(spark, base).where(F.col("price").isNotNull()).drop("change_pct")
+    known = with_previous(prices, ["ticker"], ["fetched_at", "page_id"], ["price"])
+    return known.where("previous.price <> price").select("page_id", "ticker", "fetched_at", F.col("previous.price").alias("price_before"),
+                                                         F.col("price").alias("price_after"))
+
+
 def quote_table_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every th/td of every table of every quote page as (table_class, row, col, text)."""
     q = _quotes(spark, base)
@@ -369,6 +378,13 @@ FROM quote_pages
 """
 
 
+QUOTE_PRICE_CHANGES_SQL = f"""
+WITH h AS ({QUOTE_PRICE_HISTORY_SQL}),
+p AS (SELECT *, lag(price) OVER (PARTITION BY ticker ORDER BY fetched_at, page_id) AS price_before FROM h WHERE price IS NOT NULL)
+SELECT page_id, ticker, fetched_at, price_before, price AS price_after FROM p WHERE price_before <> price
+"""
+
+
 def repo_language_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of repositories and of stars of each programming language over all users; NULL is a language of its own."""
     per = repo_records(spark, base).groupBy("language").agg(

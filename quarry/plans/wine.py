@@ -25,6 +25,7 @@ from quarry.operators.normalize import decompose, extract_entity, extract_facts
 from quarry.session import run_dir
 from quarry.streaming import jobs
 from quarry.sources import publish, read_table
+from quarry.sources.named import load_named, remove_folder
 
 SALES = "wine_sales"
 STOCK = "wine_stock"
@@ -90,17 +91,17 @@ def normalize_wine_sales(spark: SparkSession, base: str, out_dir: str | None = N
 def wine_tables_reload(spark: SparkSession, base: str, until: str = "2018-01-01 00:00:00") -> DataFrame:
     """Load the normalised sales tables from rows entered before ``until``, then load all rows over them.
 
-    Returns the rows of each table after either load. The second load
-    overwrites the first, which this run wrote itself; ``current_output`` finds
-    the folder in which each table lies under its name.
+    Returns the rows of each table after either load, read by table name. Each
+    name stands for the second load from the moment that is complete; then
+    the files of the first are removed.
     """
-    sales, out_dir = _sales(spark, base), run_dir(spark, "wine_tables_reload")
-    sizes = []
+    sales, sizes, replaced = _sales(spark, base), [], []
     for rows in (sales.where(F.col("entered_at") < F.lit(until).cast("timestamp_ntz")), sales):
-        for name, table in sales_tables(rows).items():
-            table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        sizes.append({name: spark.read.parquet(f"{out_dir}/{name}").count() for name in sales_tables(rows)})
-    publish(spark, "wine_tables_reload", out_dir)
+        folders = [load_named(table, name) for name, table in sales_tables(rows).items()]
+        sizes.append({name: spark.table(name).count() for name in sales_tables(rows)})
+        for folder in replaced:
+            remove_folder(spark, folder)
+        replaced = folders
     return spark.createDataFrame([(name, sizes[0][name], n) for name, n in sizes[1].items()],
                                  "target string, rows_before bigint, rows_after bigint")
 

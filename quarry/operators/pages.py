@@ -8,6 +8,8 @@ with Spark expressions on the struct, so Python stays a per-page helper.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +76,38 @@ def page_facts(url: Column | str, html: Column | str, *names: str) -> Column:
     return F.pandas_udf(parse, StructType([StructField(n, FACTS[n][0]) for n in names]))(url, html)
 
 
+#: Columns of a table of extraction rules.
+RULE_COLUMNS = "source string, field string, tag string, class string, nth int, inner_tag string, inner_nth int"
+
+
+def fields_by_rule(html: Column | str, rules: Sequence[Mapping]) -> Column:
+    """Array of (field, value) that ``rules`` find on a page, parsed once for all of them.
+
+    A rule picks the ``nth`` element, from 1 in page order, with its ``tag`` and
+    ``class`` (NULL: any), then inside that the ``inner_nth`` one with
+    ``inner_tag``, if one is given. The value is the element's text without
+    white space at its ends. A rule that finds nothing adds nothing.
+    """
+    rules = [dict(r) for r in rules]
+
+    def value(root, rule):
+        found = root.find_all(rule["tag"], rule["class"])[rule["nth"] - 1:][:1] if rule["nth"] > 0 else []
+        if found and rule["inner_tag"] is not None:
+            inside = [e for e in found[0].find_all(rule["inner_tag"]) if e is not found[0]]
+            found = inside[rule["inner_nth"] - 1:][:1] if rule["inner_nth"] > 0 else []
+        return found[0].text().strip() if found else None
+
+    def extract(pages: pd.Series) -> pd.Series:
+        out = []
+        for page in pages:
+            root = H.parse(page)
+            values = [] if root is None else [(r["field"], value(root, r)) for r in rules]
+            out.append([{"field": f, "value": v} for f, v in values if v is not None])
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(extract, "array<struct<field:string,value:string>>")(html)
+
+
 def cell_text(cells: Column, table: str, row: Column, col: Column) -> Column:
     """Text of the cell at (row, col) of the table with class ``table``."""
     hit = F.filter(cells, lambda c: (c["table_class"] == table) & (c["row"] == row) & (c["col"] == col))

@@ -10,6 +10,8 @@ much re-fetched URL costs nothing extra), and only then parses pages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
@@ -17,8 +19,11 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from quarry.functions.numbers import digits_int, parse_number
 from quarry.operators import pages as P
 from quarry.operators.history import with_previous
+from quarry.operators.json_files import broken_records, is_whole, read_json_arrays
 from quarry.operators.ordering import global_position
+from quarry.session import run_dir
 from quarry.sources import read_table
+from quarry.sources.named import drop_table, insert_rows
 from quarry.streaming import jobs
 
 # Separators dropped before reading a quote number: white space, no-break
@@ -79,6 +84,27 @@ def quote_price_changes(spark: SparkSession, base: str) -> DataFrame:
                                                          F.col("price").alias("price_after"))
 
 
+#: (source, field, tag, class, nth, inner_tag, inner_nth) of fields worth following in both crawls.
+PAGE_RULES = (
+    ("car", "search_total", "span", "total", 1, None, None),
+    ("car", "second_ad", "div", "ad-card", 2, "h3", 1),
+    ("quote", "sales_q3", "table", "financials", 1, "td", 2),
+    ("quote", "margin_q4", "table", "financials", 1, "td", 6),
+)
+
+
+def page_fields_by_rule(spark: SparkSession, base: str, rules: Sequence[tuple] = PAGE_RULES) -> DataFrame:
+    """Fields of all pages of both crawls (``car`` and ``quote``) as a table of rules describes them, one row per element found."""
+    table = insert_rows(spark, list(rules), P.RULE_COLUMNS)
+    known = [r.asDict() for r in spark.table(table).collect()]  # a person writes the rules, so they are few
+    drop_table(spark, table)
+
+    def found(pages, source):
+        fields = P.fields_by_rule("html", [r for r in known if r["source"] == source])
+        return pages.where(F.col("html").isNotNull()).select("page_id", F.explode(fields).alias("f")).select(F.lit(source).alias("source"), "page_id", "f.*")
+    return found(_cars(spark, base), "car").unionByName(found(_quotes(spark, base), "quote"))
+
+
 def quote_table_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every th/td of every table of every quote page as (table_class, row, col, text)."""
     q = _quotes(spark, base)
@@ -132,6 +158,31 @@ def repo_records(spark: SparkSession, base: str) -> DataFrame:
                     F.col("r.id").alias("repo_id"), "r.name", "r.fork", "r.language", "r.stargazers_count"))
 
 
+def import_repo_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Import a folder of saved API responses, ``<login>/<page>.json``, and count each file's good and broken records.
+
+    A good record is an object with a whole ``id`` and a whole, NULL or missing
+    ``stargazers_count``. Good records are saved as typed rows below
+    ``out_dir/good``, broken ones with their file and text below ``out_dir/broken``.
+    """
+    def is_good(record: Column) -> Column:
+        stars = F.try_variant_get(record, "$.stargazers_count", "variant")
+        whole_id = is_whole(F.try_variant_get(record, "$.id", "variant"))
+        return F.schema_of_variant(record).startswith("OBJECT") & whole_id & (stars.isNull() | F.is_variant_null(stars) | is_whole(stars))
+
+    files = read_json_arrays(spark, folder, is_good)
+    part = lambda k: F.url_decode(F.url_decode(F.element_at(F.split("path", "/"), k)))  # once for the path, once for the name itself
+    named = files.withColumn("login", part(-2)).withColumn("page", F.regexp_replace(part(-1), r"\.json$", "").cast("int"))
+    out_dir = out_dir or run_dir(spark, "import_repo_files")
+    field = lambda name, kind: F.try_variant_get("r.record", f"$.{name}", kind)
+    named.select("login", "page", F.explode("good").alias("r")).select(
+        "login", "page", "r.position", field("id", "bigint").alias("repo_id"), field("name", "string").alias("name"), field("fork", "boolean").alias("fork"),
+        field("language", "string").alias("language"), field("stargazers_count", "bigint").alias("stargazers_count")).write.parquet(f"{out_dir}/good")
+    broken_records(files).write.parquet(f"{out_dir}/broken")
+    count = lambda records, otherwise: F.coalesce(F.when(F.col(records).isNotNull(), F.size(records)), F.lit(otherwise)).cast("bigint")
+    return named.select("login", "page", count("good", 0).alias("good_records"), count("broken", 1).alias("broken_records"))
+
+
 def repo_star_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Users ranked by the mean star count of their repositories, highest first, with a two-decimal label."""
     users = (read_table(spark, base, "repo_pages").where(F.col("status") == 200).select("login").distinct())
@@ -179,6 +230,41 @@ def car_listing_records(spark: SparkSession, base: str) -> DataFrame:
     return listing_records(_listing_pages(spark, base)).select(*RECORD_COLUMNS)
 
 
+def fair_prices(ads: DataFrame, group: Sequence[str], x: str, y: str, price: str) -> DataFrame:
+    """Add ``expected_price``, the least-squares plane of ``price`` over ``x`` and ``y`` in each group, and the group's ``n_ads``.
+
+    NULL equals NULL in ``group``. Groups whose (x, y) all lie on one line have
+    no plane and get NULL. Sums are taken of distances from the group's means,
+    which keeps them exact enough for any group; two partial aggregations and
+    no window, so a group of any size is spread over tasks.
+    """
+    same = lambda left, right: [left[g].eqNullSafe(right[f"_{g}"]) for g in group]
+    keys = [F.col(g).alias(f"_{g}") for g in group]
+    point = F.struct(F.col(x).cast("bigint").alias("x"), F.col(y).cast("bigint").alias("y"))
+    means = ads.groupBy(*keys).agg(F.count("*").alias("n_ads"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.avg(price).alias("_mp"),
+                                   F.min(point).alias("_from"), F.max(point).alias("_to"))
+    known = ads.join(means, same(ads, means))
+    dx, dy, dp = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my"), F.col(price) - F.col("_mp")
+    off_line = ((F.col("_to.x") - F.col("_from.x")) * (F.col(y) - F.col("_from.y")) - (F.col("_to.y") - F.col("_from.y")) * (F.col(x) - F.col("_from.x"))) != 0
+    sums = known.groupBy(*[f"_{g}" for g in group]).agg(
+        F.bool_or(off_line).alias("_plane"), F.sum(dx * dx).alias("xx"), F.sum(dy * dy).alias("yy"), F.sum(dx * dy).alias("xy"),
+        F.sum(dx * dp).alias("xp"), F.sum(dy * dp).alias("yp")).where("_plane")
+    det = F.col("xx") * F.col("yy") - F.col("xy") * F.col("xy")
+    planes = sums.select(*[F.col(f"_{g}").alias(f"_p_{g}") for g in group], ((F.col("xp") * F.col("yy") - F.col("yp") * F.col("xy")) / det).alias("_b"),
+                         ((F.col("yp") * F.col("xx") - F.col("xp") * F.col("xy")) / det).alias("_c"))
+    priced = known.join(planes, [F.col(f"_{g}").eqNullSafe(F.col(f"_p_{g}")) for g in group], "left")
+    return priced.select(*ads.columns, (F.col("_mp") + F.col("_b") * dx + F.col("_c") * dy).alias("expected_price"), "n_ads")
+
+
+def car_fair_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each advertised car's price beside the one that its year and mileage suggest among ads of the same version."""
+    fields = ["brand", "model", "version", "year", "km", "price"]
+    records = listing_records(_listing_pages(spark, base)).where("ad_id is not null")
+    latest = records.groupBy("ad_id").agg(F.max_by(F.struct(*fields), F.struct("fetched_at", "page_id", -F.col("position"))).alias("ad"))
+    ads = latest.select("ad_id", "ad.*").dropna(subset=["year", "km", "price"]).checkpoint()  # pages are parsed once
+    return fair_prices(ads, ["brand", "model", "version"], "year", "km", "price")
+
+
 def car_ad_links(spark: SparkSession, base: str) -> DataFrame:
     """Every link target of listing pages, made absolute against the page URL."""
     pages = _listing_pages(spark, base)

@@ -11,6 +11,7 @@ marker file; nothing is overwritten or deleted.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -38,6 +39,12 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str], version: str) -
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
 
 
+def method_version(*parts, **settings) -> str:
+    """A version that changes with the source code of ``parts`` (modules, functions) and with ``settings``."""
+    source = "".join(inspect.getsource(p) for p in parts)
+    return hashlib.sha1(f"{source}{sorted(settings.items())}".encode()).hexdigest()
+
+
 def _committed(spark: SparkSession, root: str) -> list[str]:
     fs, commits = hadoop_path(spark, f"{root}/_commits")
     return sorted(st.getPath().getName() for st in fs.listStatus(commits)) if fs.exists(commits) else []

@@ -55,7 +55,7 @@ def is_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .agg(F.coalesce(F.max("_n") <= 1, F.lit(True)).alias("is_key")))
 
 
-def _gid(columns: Sequence[str], subset: Sequence[str]) -> int:
+def set_id(columns: Sequence[str], subset: Sequence[str]) -> int:
     """grouping_id() of ``subset`` among ``columns``: a set bit for every column left out."""
     n = len(columns)
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in subset)
@@ -70,7 +70,7 @@ def _key_outcomes(df: DataFrame, subsets: list[tuple[str, ...]]) -> dict[tuple[s
               .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_n")))
     outcome = counts.groupBy("_gid").agg((F.max("_n") <= 1).alias("is_key"))
     by_gid = {r["_gid"]: bool(r["is_key"]) for r in outcome.collect()}  # one row per subset: schema-sized
-    return {s: by_gid.get(_gid(columns, s), True) for s in subsets}
+    return {s: by_gid.get(set_id(columns, s), True) for s in subsets}
 
 
 def check_keys(spark: SparkSession, df: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -107,7 +107,7 @@ def discover_fds(spark: SparkSession, df: DataFrame, columns: Sequence[str], max
     per_group = (df.groupingSets([list(x) for x in sets], *columns)
                  .agg(F.grouping_id().alias("_gid"), *[_constant_in_group(a).alias(f"_c_{a}") for a in columns]))
     per_set = per_group.groupBy("_gid").agg(*[F.bool_and(f"_c_{a}").alias(a) for a in columns])
-    lhs_of = F.create_map(*[x for s in sets for x in (F.lit(_gid(columns, s)), F.array(*[F.lit(c) for c in s]))])
+    lhs_of = F.create_map(*[x for s in sets for x in (F.lit(set_id(columns, s)), F.array(*[F.lit(c) for c in s]))])
     pairs = per_set.select(lhs_of[F.col("_gid")].alias("lhs"), F.explode(F.array(*[
         F.struct(F.lit(a).alias("rhs"), F.col(a).alias("holds")) for a in columns])).alias("v"))
     return (pairs.where(F.col("v.holds") & ~F.array_contains("lhs", F.col("v.rhs")))

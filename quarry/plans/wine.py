@@ -21,6 +21,7 @@ from quarry.operators import quantified as Q
 from quarry.functions.text import capped_label
 from quarry.operators.dependencies import (attribute_closure, check_keys, discover_fds, discover_keys,
                                            fd_violations)
+from quarry.operators.dependency_search import minimal_dependencies
 from quarry.operators.normalize import decompose, extract_entity, extract_facts
 from quarry.session import run_dir
 from quarry.streaming import jobs
@@ -621,6 +622,11 @@ def wine_fd_discovery(spark: SparkSession, base: str, max_lhs: int = 2) -> DataF
     return discover_fds(spark, _stock(spark, base).select(*STOCK_COLUMNS), STOCK_COLUMNS, max_lhs)
 
 
+def wine_sales_dependencies(spark: SparkSession, base: str, max_lhs: int = 4) -> DataFrame:
+    """Every minimal dependency between the ledger's columns with up to four columns on the left, and its evidence."""
+    return minimal_dependencies(_sales(spark, base).select(*LEDGER_COLUMNS).distinct(), LEDGER_COLUMNS, max_lhs)
+
+
 def wine_key_discovery(spark: SparkSession, base: str, max_size: int = 3) -> DataFrame:
     """All minimal keys of the distinct production rows with at most ``max_size`` columns."""
     rows = _stock(spark, base).select(*STOCK_COLUMNS).distinct()

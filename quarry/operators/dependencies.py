@@ -1,9 +1,9 @@
 """Functional dependencies and keys measured on the rows of a table.
 
 X -> A holds when no two rows agree on X and differ on A, NULL being an
-ordinary value equal to itself. Within one group of X, A is constant exactly
-when it is all NULL, or has no NULL and min(A) = max(A); that test is a
-partial aggregate, so every check is one grouped aggregation on X (hot X
+ordinary value equal to itself. Values are replaced by 64-bit codes; within one
+group of X, A is constant exactly when min(A) = max(A). That test is a partial
+aggregate on numbers, so every check is one grouped aggregation on X (hot X
 values are combined map-side) followed by a one-row global ``bool_and``.
 A set X is a key of a duplicate-free table when no X value occurs twice.
 
@@ -14,21 +14,36 @@ where they steer the level-wise search; they are schema-sized.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 
-def _constant_in_group(col: str):
-    c = F.col(col)
-    return (F.count(c) == 0) | ((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)))
+def value_codes(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Each column as a 64-bit number, equal for equal values only, so that groups are compared without sorting texts.
+
+    NULL is a value. Numbers and dates cannot collide; texts can, however
+    unlikely that is, so their codes are checked to be one to one on ``df``.
+    """
+    texts = [f.name for f in df.schema if f.name in columns and isinstance(f.dataType, StringType)]
+    code = lambda c, seed: F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.xxhash64(F.lit(seed), F.col(c))).alias(c)
+    for seed in count():
+        checks = [df.select(F.col(c).alias("value"), code(c, seed).alias("code")).distinct().agg(
+            (F.count("*") == F.count_distinct("code")).alias("exact")) for c in texts]
+        if not checks or all(r["exact"] for r in reduce(DataFrame.unionAll, checks).collect()):  # one row per text column
+            return [code(c, seed) for c in columns]
+
+
+def _constant_in_group(col: str) -> Column:
+    return F.min(col) == F.max(col)
 
 
 def determined_columns(df: DataFrame, lhs: Sequence[str], candidates: Sequence[str]) -> DataFrame:
     """One row: for each candidate A, whether ``lhs -> A`` holds (column named A)."""
-    per_group = df.groupBy(*lhs).agg(*[_constant_in_group(a).alias(a) for a in candidates])
+    per_group = df.select(*value_codes(df, [*lhs, *candidates])).groupBy(*lhs).agg(*[_constant_in_group(a).alias(a) for a in candidates])
     return per_group.agg(*[F.coalesce(F.bool_and(a), F.lit(True)).alias(a) for a in candidates])
 
 
@@ -104,8 +119,10 @@ def discover_fds(spark: SparkSession, df: DataFrame, columns: Sequence[str], max
     """
     columns = sorted(columns)
     sets = [lhs for size in range(1, max_lhs + 1) for lhs in combinations(columns, size)]
-    per_group = (df.groupingSets([list(x) for x in sets], *columns)
-                 .agg(F.grouping_id().alias("_gid"), *[_constant_in_group(a).alias(f"_c_{a}") for a in columns]))
+    codes = df.select(*value_codes(df, columns))
+    # Grouping sets blank the columns that they group by, so the values are read from copies.
+    per_group = (codes.select("*", *[F.col(c).alias(f"_v_{c}") for c in columns]).groupingSets([list(x) for x in sets], *columns)
+                 .agg(F.grouping_id().alias("_gid"), *[_constant_in_group(f"_v_{a}").alias(f"_c_{a}") for a in columns]))
     per_set = per_group.groupBy("_gid").agg(*[F.bool_and(f"_c_{a}").alias(a) for a in columns])
     lhs_of = F.create_map(*[x for s in sets for x in (F.lit(set_id(columns, s)), F.array(*[F.lit(c) for c in s]))])
     pairs = per_set.select(lhs_of[F.col("_gid")].alias("lhs"), F.explode(F.array(*[

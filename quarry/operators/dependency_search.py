@@ -4,33 +4,19 @@ Two rows that agree on some columns but not on others refute every dependency
 from the first to the second. Most candidates fall to pairs of neighbouring
 rows in a bounded sample, without touching the table. The others are tested
 on all rows, a few left sides per job; what those tests refute narrows the
-next ones. Values are replaced by 64-bit codes first, so groups are compared by
-minimum and maximum of numbers; codes are checked to be one to one.
+next ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from quarry.operators.dependencies import set_id
-
-
-def coded(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value as a 64-bit number, equal for equal values only; NULL is a value. Saved, as it is read many times."""
-    texts = [f.name for f in df.schema if f.name in columns and isinstance(f.dataType, StringType)]
-    code = lambda c, seed: F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.xxhash64(F.lit(seed), F.col(c))).alias(c)
-    for seed in count():
-        # Numbers cannot collide; texts can, however unlikely that is.
-        checks = [df.select(F.col(c).alias("value"), code(c, seed).alias("code")).distinct().agg(
-            F.count("*").alias("values"), F.count_distinct("code").alias("codes")) for c in texts]
-        if all(values == codes for values, codes in (check.first() for check in checks)):
-            return df.select(*[code(c, seed) for c in columns]).checkpoint()
+from quarry.operators.dependencies import set_id, value_codes
 
 
 def agreements(rows: np.ndarray) -> set[int]:
@@ -96,7 +82,7 @@ def minimal_dependencies(df: DataFrame, columns: Sequence[str], max_lhs: int = 4
     it decides how fast the answer is found, not what it is.
     """
     columns = sorted(columns)
-    codes = coded(df, columns)
+    codes = df.select(*value_codes(df, columns)).checkpoint()  # read by every test
     total = codes.count()
     state = _Candidates(len(columns), max_lhs)
     each = max(2, sample // len(columns))

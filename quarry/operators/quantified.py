@@ -114,3 +114,17 @@ def round_half_away(numerator: Column, denominator: Column) -> Column:
     d = denominator.cast("bigint")
     q = (F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2)
     return (F.signum(n) * F.signum(d) * F.floor(q)).cast("bigint")
+
+
+def rows_of_groups(df: DataFrame, key: str, keep: Column, rows_per_task: int = 5_000_000) -> DataFrame:
+    """All rows of the groups of ``key`` for which the aggregate condition ``keep`` holds; rows with a NULL key go.
+
+    Groups of more than ``rows_per_task`` rows are dealt to several tasks. There
+    are at most ``rows / rows_per_task`` of them, few enough to broadcast.
+    """
+    df = df.where(F.col(key).isNotNull())
+    groups = df.groupBy(key).agg(keep.alias("_keep"), F.ceil(F.count("*") / rows_per_task).cast("int").alias("_slices"))
+    large = F.broadcast(groups.where("_slices > 1").select(key, "_slices"))
+    kept = groups.where("_keep").select(key, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+    slice_ = F.pmod(F.monotonically_increasing_id(), F.coalesce("_slices", F.lit(1))).cast("int")
+    return df.join(large, key, "left").withColumn("_slice", slice_).join(kept, [key, "_slice"], "left_semi").select(*df.columns)

@@ -263,9 +263,8 @@ FROM b, r
 
 def small_order_buyers(spark: SparkSession, base: str, limit: int = 3) -> DataFrame:
     """Sales of buyers whose every sale is of at most ``limit`` bottles (``<= ALL``-style group filter)."""
-    sales = _sales(spark, base).where(F.col("nb").isNotNull())
-    ok = (sales.groupBy("nb").agg(F.max("qte").alias("_mx")).where(F.col("_mx") <= limit).select("nb"))
-    return sales.join(ok, "nb", "left_semi").select("nb", "nv", "dates", "lieu", "qte")
+    sales = _sales(spark, base).select("nb", "nv", "dates", "lieu", "qte")
+    return Q.rows_of_groups(sales, "nb", F.max("qte") <= limit)
 
 
 SMALL_ORDER_BUYERS_SQL = """
@@ -566,6 +565,17 @@ WHERE lieu IS NOT NULL AND region IS NOT NULL AND contains(lower(lieu), lower(re
 """
 
 
+def buyer_sale_days(spark: SparkSession, base: str, first_year: int = 2016, second_year: int = 2017) -> DataFrame:
+    """Number of sales ``n`` of each buyer on each day of two years: the rows behind ``merged_sale_days``, of bounded size each."""
+    sales = _sales(spark, base).where(F.col("nb").isNotNull() & F.year("dates").isin(first_year, second_year))
+    return sales.groupBy("nb", "dates").agg(F.count(F.lit(1)).alias("n"))
+
+
+BUYER_SALE_DAYS_SQL = """
+SELECT nb, dates, count(*) AS n FROM wine_sales WHERE nb IS NOT NULL AND year(dates) IN (2016, 2017) GROUP BY nb, dates
+"""
+
+
 def merged_sale_days(spark: SparkSession, base: str, first_year: int = 2016, second_year: int = 2017) -> DataFrame:
     """Per buyer, its sale days of two years merged into one ascending list, repeats kept.
 
@@ -573,8 +583,7 @@ def merged_sale_days(spark: SparkSession, base: str, first_year: int = 2016, sec
     at most one entry per calendar day however many sales a buyer has; the
     entries are then expanded back into the full sorted list.
     """
-    sales = _sales(spark, base).where(F.col("nb").isNotNull() & F.year("dates").isin(first_year, second_year))
-    per_day = sales.groupBy("nb", "dates").agg(F.count(F.lit(1)).alias("n"))
+    per_day = buyer_sale_days(spark, base, first_year, second_year)
     days = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("dates", "n"))),
                                  lambda e: F.array_repeat(e["dates"], e["n"].cast("int"))))
     return per_day.groupBy("nb").agg(days.alias("days"))

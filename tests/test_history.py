@@ -1,6 +1,10 @@
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from quarry.operators.history import with_previous
+from quarry.operators.quantified import rows_of_groups
 from quarry.plans import web
 from tests.compare import assert_same
 
@@ -22,3 +26,13 @@ def test_previous_row_of_split_histories(spark):
 def test_price_changes(spark, odd, medium):
     for base in (odd, medium):
         assert_same(web.quote_price_changes(spark, base), base, web.QUOTE_PRICE_CHANGES_SQL)
+
+
+def test_rows_of_groups_in_slices(spark):
+    draw = random.Random(2)
+    rows = [(draw.choice([None, "hot", "hot", "warm", "a", "b", "c"]), draw.randint(1, 3)) for _ in range(400)] + [("a", 9), ("b", None), ("d", None)]
+    top = {k: max((q for x, q in rows if x == k and q is not None), default=None) for k, _ in rows}
+    want = Counter((k, q) for k, q in rows if k is not None and top[k] is not None and top[k] <= 3)
+    df = spark.createDataFrame(rows, "k string, q int").repartition(5)
+    for size in (1000, 40):
+        assert Counter(map(tuple, rows_of_groups(df, "k", F.max("q") <= 3, size).collect())) == want

@@ -9,14 +9,14 @@ four fifths of its sequences less than once in a thousand times. What is
 retrieved counts only if the window really holds enough of the notice's
 sequences.
 
-Only texts that hold a notice's longest words are cut into windows. No text
-without them can contain one of its sequences, so none is lost.
+Only texts that hold one of a notice's long words are cut into windows. These
+words are chosen so that no text without them can hold enough of its sequences.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,55 +24,96 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 16
 
-#: Short notices by which works state their licence.
+#: Wordings by which works state or grant their licence: short statements, file headers and the grants of full licence texts.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        """Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+        "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    ),
+    "MIT": (
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+        files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+        modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+        is furnished to do so, subject to the following conditions""",
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as
+        published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ),
+    "CC-BY-4.0": (
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ),
+    "ISC": (
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
+        that the above copyright notice and this permission notice appear in all copies.""",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
+    "Zlib": (
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any
+        damages arising from the use of this software.""",
+    ),
 }
 
 
 def _plain_words(text: str) -> list[str]:
-    return [w for w in re.sub(r"[^\w\s.-]", " ", text.lower()).split() if w.strip(".-_")]
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
 
 
 def _sequences(words: list[str]) -> list[str]:
     return [" ".join(words[k:k + SHINGLE]) for k in range(max(1, len(words) - SHINGLE + 1))]
 
 
+def _anchors(sequences: list[str], contained: float) -> set[str]:
+    """Long words of which every text that holds the share ``contained`` of the sequences has one."""
+    distinct = sorted(set(sequences), key=lambda s: (-max(map(len, s.split(" "))), s))
+    missing = int((1 - contained) * len(distinct) + 1e-9)  # so many sequences may be gone
+    return {max(s.split(" "), key=lambda w: (len(w), w)) for s in distinct[:missing + 1]}
+
+
 def _values(sequences: Column) -> Column:
     """The MinHash values of an array of sequences, as an array of (band, value)."""
     return F.array(*[F.struct(F.lit(b).alias("band"), F.array_min(F.transform(sequences, lambda s: F.xxhash64(s, F.lit(b)))).alias("value"))
                      for b in range(BANDS)])
 
 
-def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, contained: float = 0.8,
+def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, contained: float = 0.8,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents and the notices they hold: ``doc_id``, ``license``, ``containment`` (largest share of the
+    """Documents and the licences that they state: ``doc_id``, ``license``, ``containment`` (largest share of a
     notice's distinct five-word sequences found in one window), ``windows`` (in which it was found) and
     ``first_word`` (place of the first such window).
 
-    Case and punctuation do not matter. A notice needs at least five words. A
-    NULL or empty text holds none. Repeated rows are one document; rows with a
-    NULL id are treated as one document as well. Other columns are not read.
-    ``notices`` is a small table of fixed texts, which every task holds.
+    Only letters and digits matter, not their case nor anything between them. A
+    notice needs at least five words. A NULL or empty text holds none. Repeated
+    rows are one document; rows with a NULL id are treated as one document as
+    well. Other columns are not read. ``notices`` holds the wordings of each
+    licence, a small table of fixed texts that every task holds.
     """
     spark = docs.sparkSession
-    words = {name: _plain_words(t) for name, t in notices.items()}
-    known = [(name, _sequences(w)) for name, w in words.items() if len(w) >= SHINGLE]
-    anchors = sorted({max(s.split(" "), key=len) for _, sequences in known for s in sequences})
+    words = [(name, _plain_words(t)) for name, texts in notices.items() for t in texts]
+    known = [(name, _sequences(w)) for name, w in words if len(w) >= SHINGLE]
+    anchors = sorted(set().union(*(_anchors(s, contained) for _, s in known)))
     schema = "license string, sequences array<string>"
     templates = spark.createDataFrame([(name, sorted(set(s))) for name, s in known], schema).withColumn("length", F.size("sequences"))
     lengths = sorted({len(set(s)) for _, s in known})
 
-    plain = F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}_\s.-]", " ")
+    plain = F.regexp_replace(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}]+", " ")
     held = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).where(
         F.col("text").rlike("(?i)" + "|".join(map(re.escape, anchors)) if anchors else "$^"))
-    split = held.select("doc_id", F.filter(F.split(plain, r"\s+"), lambda w: F.regexp_replace(w, "[._-]", "") != "").alias("words"))
+    split = held.select("doc_id", F.split(F.trim(plain), " ").alias("words"))
     sequences = split.where(F.size("words") >= SHINGLE).select("doc_id", F.transform(
         F.sequence(F.lit(1), F.size("words") - SHINGLE + 1), lambda k: F.array_join(F.slice("words", k, SHINGLE), " ")).alias("all"))
     size = F.col("length")

@@ -13,6 +13,7 @@ the corpus.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm.texts import LOWER, blocks, mixed, prefix_sums, range_hashes, rows_of, settled, word_spans
 
-#: Most frequent words that every task holds; the others are joined.
+#: Frequent words that every task holds at most; the others are joined.
 HELD_WORDS = 1 << 17
+#: Words of more bytes than this are scored one by one.
+LONG_WORD = 48
 #: Key of the end mark among the words.
 END = int(mixed(np.array([1], np.uint64)).view(np.int64)[0])
 
@@ -116,9 +119,33 @@ def word_log_probability(lattice: Lattice, words: np.ndarray) -> np.ndarray:
     return alpha[length]
 
 
+def long_word_log_probability(lattice: Lattice, word: np.ndarray) -> float:
+    """The same for one long word: all its pieces of one length are looked up at once, and only those found are added up."""
+    text, length, found = prefix_sums(word), len(word), []
+    for size in range(1, min(length, lattice.longest) + 1):
+        ends = np.arange(size, length + 1)
+        hashes = range_hashes(text, ends - size, ends)
+        at = np.minimum(np.searchsorted(lattice.keys, hashes), len(lattice.keys) - 1)
+        hit = np.flatnonzero(lattice.keys[at] == hashes)
+        found.append((ends[hit], np.full(len(hit), size), lattice.log_p[at[hit]]))
+    ends, sizes, log_p = (np.concatenate(c) for c in zip(*found))
+    order = np.argsort(ends, kind="stable")
+    begins, log_p, counts = (ends - sizes)[order].tolist(), log_p[order].tolist(), np.bincount(ends, minlength=length + 1).tolist()
+    alpha, k = [0.0] * (length + 1), 0
+    for end in range(1, length + 1):  # every byte is a piece, so none of the counts is 0
+        ways = [alpha[begins[j]] + log_p[j] for j in range(k, k + counts[end])]
+        best = max(ways)
+        alpha[end] = best + math.log(sum(math.exp(w - best) for w in ways))
+        k += counts[end]
+    return alpha[length]
+
+
 def _word_scores(lattice: Lattice, low: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out, sizes = np.zeros(len(starts)), ends - starts
+    for k in np.flatnonzero(sizes > LONG_WORD):
+        out[k] = long_word_log_probability(lattice, np.append(np.uint8(32), low[starts[k]:ends[k]]))
     order = np.argsort(sizes, kind="stable")
+    order = order[sizes[order] <= LONG_WORD]
     cuts = np.flatnonzero(np.diff(sizes[order])) + 1
     for group in np.split(order, cuts) if len(order) else []:
         size = int(sizes[group[0]])
@@ -148,7 +175,10 @@ def text_likelihoods(docs: DataFrame, training: DataFrame, piece_file: str, doc_
     words = counted.where("not piece").select("key", "n")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pieces = {r["key"]: r["n"] for r in counted.where("piece").collect()}
-    held = words.orderBy(F.desc("n"), "key").limit(HELD_WORDS).toPandas().sort_values("key")  # bounded by HELD_WORDS
+    often = F.floor(16 * F.log2("n"))
+    least = words.groupBy(often.alias("often")).count().orderBy(F.desc("often")).toPandas()  # at most 16 rows per doubling of a count
+    fit = least["often"][least["count"].cumsum() <= HELD_WORDS]
+    held = words.where(often >= int(fit.min()) if len(fit) else F.lit(False)).toPandas().sort_values("key")  # bounded by HELD_WORDS
     held_keys, held_n = np.append(held["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(held["n"].to_numpy(np.int64), 0)
     n_texts = words.where(F.col("key") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     lattice = _lattice(_pieces(piece_file)[1], pieces, n_texts)

@@ -2,7 +2,10 @@ import collections
 import math
 import os
 import random
+import re
+import time
 
+import numpy as np
 import pytest
 
 from quarry.llm import likelihood
@@ -11,24 +14,46 @@ from quarry.llm.likelihood import _pieces, text_likelihoods
 from tests.llm.rows import documents, odd_texts, prose
 
 
-def test_notices_are_found_anywhere_and_nothing_else(spark):
+def plain_notices(text):
+    """Licences found by looking at every window of a text."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    every = [" ".join(words[k:k + 5]) for k in range(len(words) - 4)]
+    found = {}
+    for name, wordings in NOTICES.items():
+        for wording in wordings:
+            own = re.findall(r"[^\W_]+", wording.lower())
+            own = {" ".join(own[k:k + 5]) for k in range(len(own) - 4)}
+            for start in range(0, len(every), len(own)):
+                share = len(own & set(every[start:start + 2 * len(own)])) / len(own)
+                if share >= 0.8:
+                    found[name] = max(share, found.get(name, 0))
+    return found
+
+
+def test_notices_match_a_scan_of_all_windows(spark):
     draw = random.Random(1)
-    names, texts, expected = list(NOTICES), [], set()
-    for k in range(80):
+    wordings = [w for own in NOTICES.values() for w in own]
+    texts = odd_texts()
+    for k in range(150):
+        notice = draw.choice([str.upper, str])(draw.choice(wordings)).split()
+        for _ in range(draw.choice([0, 0, 1, 2, 4])):
+            notice[draw.randrange(len(notice))] = "other"
         before, after = prose(draw, draw.randint(0, 60)), prose(draw, draw.randint(0, 60))
-        name = names[k % len(names)]
-        texts.append(f"{before} {NOTICES[name].upper() if k % 3 else NOTICES[name]} {after}" if k % 2 else before + " the license of the public " + after)
-        expected |= {(k, name)} if k % 2 else set()
-    texts += odd_texts()
-    got = find_notices(documents(spark, texts)).collect()
-    assert {(r["doc_id"], r["license"]) for r in got} == expected and all(r["containment"] == 1 for r in got)
+        texts.append(f"{before} {draw.choice([' ', '-', chr(10)]).join(notice)}{draw.choice(['.', ', ', '(', ' '])} {after}")
+    got = {}
+    for r in find_notices(documents(spark, texts)).collect():
+        got.setdefault(r["doc_id"], {})[r["license"]] = r["containment"]
+    assert got == {k: found for k, t in enumerate(texts) if (found := plain_notices(t))}
+    assert len(got) > 60
     assert find_notices(documents(spark, texts), {}).count() == 0 and find_notices(documents(spark, [])).count() == 0
 
 
-def test_changed_notice_counts_if_most_of_it_is_left(spark):
-    notice = NOTICES["BSD-3-Clause"]
-    texts = [notice.replace("conditions", "terms"), notice.replace("binary", "other").replace("permitted", "forbidden")]
-    assert [r["doc_id"] for r in find_notices(documents(spark, texts)).where("license = 'BSD-3-Clause'").collect()] == [0]
+def test_notices_as_people_write_them(spark):
+    texts = {"Released under the MIT License": "MIT", "Released under the MIT License, see below": "MIT", "(Licensed under CC BY-NC 4.0)": "CC-BY-NC-4.0",
+             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': "Apache-2.0",
+             "MIT License\n\n# " + "\n# ".join(NOTICES["MIT"][2].split("\n")) + ":\n\nThe above copyright notice": "MIT", "the MIT License is short": None}
+    got = {r["doc_id"]: r["license"] for r in find_notices(documents(spark, list(texts))).collect()}
+    assert [got.get(k) for k in range(len(texts))] == list(texts.values())
 
 
 def lower(text):
@@ -42,6 +67,7 @@ def test_scores_match_plain_counts_and_all_segmentations(spark, monkeypatch, hel
     path = os.path.join(folder, "piece_bpe_32k.model")
     draw = random.Random(2)
     texts = [t for t in odd_texts() if len(t or "") < 1000] + [prose(draw, draw.randint(1, 50)) for _ in range(50)]
+    texts += ["".join(draw.choices("theandingé漢", k=k)) for k in (40, 55, 60)]
     docs = documents(spark, texts)
     train = [k for k in range(len(texts)) if k % 3]
     got = {r["doc_id"]: r for r in text_likelihoods(docs, docs.where("doc_id % 3 <> 0"), path).collect()}
@@ -71,6 +97,15 @@ def test_scores_match_plain_counts_and_all_segmentations(spark, monkeypatch, hel
         assert r["score"] == pytest.approx(sum(word(b" " + t) for t in ts[:-1]) + math.log10((len(train) + 1) / total))
 
 
+def test_text_without_spaces_costs_little_more():
+    model, spelled = _pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lattice = likelihood._lattice(spelled, {}, 1)
+    word = np.frombuffer("".join(random.Random(4).choices("的一是在有人我他这中大来上国", k=20_000)).encode(), np.uint8)
+    began = time.time()
+    score = likelihood._word_scores(lattice, word, np.array([0]), np.array([len(word)]))
+    assert time.time() - began < 10 and np.isfinite(score).all()
+
+
 def test_nothing_to_learn_from(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = documents(spark, ["a b", None])

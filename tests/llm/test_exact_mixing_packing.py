@@ -1,5 +1,6 @@
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -8,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+from quarry.llm import mixing
 from quarry.llm.exact import drop_exact_copies, exact_groups
 from quarry.llm.mixing import mix_sources, mixed_documents
 from quarry.llm.packing import best_fit_decreasing, pack_documents
@@ -74,6 +76,36 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert all(copies[r["doc_id"]] == int(np.floor(r["taken"] / r["size"] + 0.5)) for r in rows if r["size"])
 
 
+@pytest.mark.parametrize("packets", [1 << 20, 40, 7])
+def test_mix_is_the_head_of_one_queue_of_packets(spark, monkeypatch, packets):
+    monkeypatch.setattr(mixing, "PACKETS", packets)
+    monkeypatch.setattr(mixing, "SLICE", 300)
+    draw = random.Random(6)
+    sources = [draw.choice("aabbbbc") for _ in range(150)] + ["c", None]
+    rows = mix_sources(documents(spark, [prose(draw, draw.randint(0, 30)) for _ in range(150)] + [prose(draw, 700), "a few words"],
+                                 sources=sources), (5, 2, 1)).collect()
+    target = {r["source"]: r["target"] for r in rows}
+    budget = sum(int(t) for t in target.values())
+    queue = []
+    for s in target:  # every source's documents in the order sent, three times over, in packets
+        sent, step = 0, 1 + budget // packets
+        for copy in range(3):
+            for r in sorted((r for r in rows if r["source"] == s and r["size"]), key=lambda r: r["finish"]):
+                for start in range(0, r["size"], step):
+                    words = min(step, r["size"] - start)
+                    sent += words
+                    queue.append((sent / target[s], words, r["doc_id"]))
+    taken, spent = collections.Counter(), 0
+    for _, group in itertools.groupby(sorted(queue), key=lambda q: q[0]):
+        group = list(group)
+        spent += sum(words for _, words, _ in group)
+        if spent > budget:
+            break
+        for _, words, k in group:
+            taken[k] += words
+    assert {r["doc_id"]: r["taken"] for r in rows} == {r["doc_id"]: taken[r["doc_id"]] for r in rows}
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty, (1,)).count() == 0 and mixed_documents(empty, (1,)).count() == 0

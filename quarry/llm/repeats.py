@@ -25,11 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import blocks, mixed, prefix_sums, range_hashes
+from quarry.session import run_dir
+from quarry.sources.sinks import current_output, publish
 
 GRAM = 10
 #: Text whose own repeats one task settles at once.
@@ -38,6 +41,11 @@ PORTION = 1 << 25
 PART = 1 << 22
 #: Suffixes of one batch.
 BATCH = 1 << 18
+#: Fingerprints in one row of a stored level.
+CHUNK = 1 << 20
+#: Stands in place of a document's length in the rows of a stored level.
+LEVEL = -2
+FOUND = "part int, id long, size long, payload binary"
 #: Rows with a NULL id come after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -154,9 +162,12 @@ class Levels:
         self.arrays.append((keys, ids))
 
 
-def _repeats_of_part(ids: np.ndarray, start: np.ndarray, size: np.ndarray, gram_text: np.ndarray, length: int):
-    """Segments and places of the repeated strings among segments sorted by id; ``gram_text`` holds their bytes in a row."""
-    levels, segment, place = Levels(), [], []
+def _repeats_of_part(ids: np.ndarray, start: np.ndarray, size: np.ndarray, gram_text: np.ndarray, length: int, levels: Levels, known: Levels):
+    """Segments and places of the repeated strings among segments sorted by id; ``gram_text`` holds their bytes in a row.
+
+    The strings are added to ``levels``; ``known`` holds those of earlier calls.
+    """
+    segment, place = [], []
     begins = np.cumsum(size) - size
     windows = size - length + 1
     batch = np.cumsum(windows) // BATCH
@@ -169,7 +180,7 @@ def _repeats_of_part(ids: np.ndarray, start: np.ndarray, size: np.ndarray, gram_
         keys, owner, at = keys[order], owner[order], at[order]
         new = np.append(True, keys[1:] != keys[:-1])
         earliest = ids[owner][np.flatnonzero(new)][np.cumsum(new) - 1]
-        hit = (earliest < ids[owner]) | levels.scan(keys, ids[owner])
+        hit = (earliest < ids[owner]) | levels.scan(keys, ids[owner]) | known.scan(keys, ids[owner])
         segment.append(owner[hit])
         place.append(at[hit] + begins[group[0]] - begins[owner[hit]])
         levels.add(keys[new], ids[owner][new])
@@ -177,8 +188,8 @@ def _repeats_of_part(ids: np.ndarray, start: np.ndarray, size: np.ndarray, gram_
 
 
 def _compare(length: int):
-    def compare(rows: pa.Table) -> pa.Table:
-        """Repeats among the segments of one part."""
+    def compare(rows: pa.Table, levels: Levels, known: Levels) -> pa.Table:
+        """Repeats among the segments of one part, and in those that ``known`` holds; their strings are added to ``levels``."""
         unpack, parts, texts = zstandard.ZstdDecompressor(), [], []
         for planes, payload in zip(rows["id"].to_pylist(), rows["payload"].to_pylist()):
             raw = np.frombuffer(unpack.decompress(payload), np.uint8)
@@ -193,7 +204,7 @@ def _compare(length: int):
         order = np.argsort(ids, kind="stable")
         text = text[_spread((np.cumsum(size) - size)[order], size[order])]
         ids, sizes, start, size = (c[order] for c in (ids, sizes, start, size))
-        segment, place = _repeats_of_part(ids, start, size, text, length)
+        segment, place = _repeats_of_part(ids, start, size, text, length, levels, known)
         order = np.lexsort((place, segment))
         segment, place = segment[order], place[order]
         fresh = np.append(True, (segment[1:] != segment[:-1]) | (place[1:] != place[:-1] + 1)) if len(segment) else np.zeros(0, bool)
@@ -213,34 +224,29 @@ def _merged(payloads) -> np.ndarray:
     return np.column_stack([pairs[fresh, 0], reach[np.append(fresh[1:], True)]])
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document without the bytes covered by a string that a document with a smaller id also holds.
+def _texts(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
+    """Ids and texts, and the bytes of all texts."""
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    return texts, texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
 
-    Returns ``doc_id``, ``n_bytes`` (of the whole text in UTF-8), ``spans``
-    (the removed byte ranges ``start``, ``end``, as long as possible) and
-    ``kept`` (the remaining bytes in order). Overlapping repeats count, within
-    documents too; repeats are judged on the input, not on what is left.
 
-    A NULL text is empty. Texts shorter than ``length`` bytes are kept. A NULL
-    id counts as larger than all others. Rows that share an id and a length
-    are taken for repeated rows of one document, which is not its own earlier
-    copy. An empty table gives an empty result. Other columns are not read.
-    Ids are whole numbers.
-    """
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body.alias("text"))
-    total = docs.agg(F.sum(F.octet_length(body).cast("long"))).first()[0] or 0
-    schema = "part int, id long, size long, payload binary"
-    cut = texts.mapInArrow(_cut(length, 1 + total // PART), schema)
+def _dealt(texts: DataFrame, length: int, parts: int) -> DataFrame:
+    """Segments with their part as ``route``; repeats that were settled within a task pass through beside them."""
+    cut = texts.mapInArrow(_cut(length, parts), FOUND)
+    return cut.withColumn("route", F.when(F.col("part") < 0, -1 - F.pmod(F.xxhash64("id"), F.lit(parts))).otherwise(F.col("part")))
 
-    def settle(rows: pa.Table) -> pa.Table:
+
+def _settle(length: int):
+    def settle(rows: pa.Table, levels: Levels, known: Levels) -> pa.Table:
+        rows = rows.select(["part", "id", "size", "payload"])
         done = rows["size"].to_numpy() >= 0
-        found = [rows.filter(pa.array(done))] if done.any() else []
-        return pa.concat_tables(found + ([_compare(length)(rows.filter(pa.array(~done)))] if not done.all() else []))
+        found = [rows.filter(pa.array(done))]
+        return pa.concat_tables(found + ([_compare(length)(rows.filter(pa.array(~done)), levels, known)] if not done.all() else []))
+    return settle
+
 
-    # Repeats that were settled within a task pass through beside the segments.
-    route = F.when(F.col("part") < 0, -1 - F.pmod(F.xxhash64("id"), F.lit(1 + total // PART))).otherwise(F.col("part"))
-    found = cut.groupBy(route.alias("route")).applyInArrow(settle, schema)
+def _without(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts without the byte ranges found in them."""
     spans = found.groupBy("id", "size").agg(F.collect_list("payload").alias("found"))
 
     def keep(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -259,3 +265,91 @@ def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", te
     joined = texts.withColumn("n_bytes", F.octet_length("text").cast("long")).join(
         spans, (F.coalesce("doc_id", F.lit(int(LAST))) == F.col("id")) & (F.col("n_bytes") == F.col("size")), "left")
     return joined.select("doc_id", "n_bytes", cleaned("text", "found").alias("clean")).select("doc_id", "n_bytes", "clean.*")
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document without the bytes covered by a string that a document with a smaller id also holds.
+
+    Returns ``doc_id``, ``n_bytes`` (of the whole text in UTF-8), ``spans``
+    (the removed byte ranges ``start``, ``end``, as long as possible) and
+    ``kept`` (the remaining bytes in order). Overlapping repeats count, within
+    documents too; repeats are judged on the input, not on what is left.
+
+    A NULL text is empty. Texts shorter than ``length`` bytes are kept. A NULL
+    id counts as larger than all others. Rows that share an id and a length
+    are taken for repeated rows of one document, which is not its own earlier
+    copy. An empty table gives an empty result. Other columns are not read.
+    Ids are whole numbers.
+    """
+    texts, total = _texts(docs, doc_id, text)
+    settle = _settle(length)
+    found = _dealt(texts, length, int(1 + total // PART)).groupBy("route").applyInArrow(
+        lambda rows: settle(rows, Levels(), Levels()), FOUND)
+    return _without(texts, found)
+
+
+def _packed(part: int, levels: Levels) -> pa.Table:
+    """All strings of some levels as one sorted array, in rows of at most ``CHUNK`` fingerprints and ids."""
+    keys, ids = (np.concatenate(c) for c in zip(*levels.arrays))
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.append(True, keys[1:] != keys[:-1])
+    keys, ids = keys[new], ids[new].astype(np.int64)
+    rows = [keys[k:k + CHUNK].tobytes() + ids[k:k + CHUNK].tobytes() for k in range(0, len(keys), CHUNK)]
+    n = len(rows)
+    return pa.table({"part": np.full(n, part, np.int32), "id": np.arange(n), "size": np.full(n, LEVEL), "payload": pa.array(rows, pa.binary())})
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints and ids of one level of a part."""
+    halves = [np.frombuffer(p, np.uint64).reshape(2, -1) for p in rows.sort_by("id")["payload"].to_pylist()]
+    return np.concatenate([h[0] for h in halves]), np.concatenate([h[1] for h in halves]).view(np.int64)
+
+
+def remove_known_repeats(docs: DataFrame, index: str, length: int = 50, parts: int = 1024, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``remove_repeats`` for a corpus that arrives in batches: strings of all earlier batches count too.
+
+    ``index`` names the family of suffix arrays that the batches build up below
+    the shared folder. A batch is scanned against all levels and then becomes a
+    level itself; levels that are not larger are merged with it, so there are
+    at most about log2(batches) of them. ``length`` and ``parts`` are fixed by
+    the first batch; one part should get a few megabytes of a batch. A level
+    takes up to 16 bytes per byte of text.
+
+    Ids should grow from batch to batch: a string is removed where a document
+    with a smaller id holds it, and what earlier calls returned stays as it
+    was. The index changes in one step once the batch is done, and a batch sent
+    again gives the same result. Send one batch at a time.
+    """
+    spark, job = docs.sparkSession, f"passage-index-{index}"
+    texts, total = _texts(docs, doc_id, text)
+    state = current_output(spark, job)
+    levels = spark.read.parquet(state).orderBy("level").collect() if state else []  # one row per level
+    if levels:
+        length, parts = levels[0]["length"], levels[0]["parts"]
+    grown, kept = total, list(levels)
+    while kept and kept[-1]["n_bytes"] <= grown:
+        grown += kept.pop()["n_bytes"]
+    held = spark.createDataFrame([], FOUND + ", level int, route int")
+    for k, level in enumerate(levels):
+        arrays = spark.read.schema(FOUND).parquet(level["path"]).where(F.col("size") == LEVEL)
+        held = held.unionAll(arrays.withColumn("level", F.lit(k)).withColumn("route", F.col("part")))
+    settle, first_merged = _settle(length), len(kept)
+
+    def scan(segments: pa.Table, arrays: pa.Table) -> pa.Table:
+        own, known = Levels(), Levels()
+        numbers = sorted(set(arrays["level"].to_pylist()))
+        known.arrays = [_unpacked(arrays.filter(pc.equal(arrays["level"], k))) for k in numbers]
+        out = [settle(segments, own, known)] if len(segments) else []
+        own.arrays += [a for k, a in zip(numbers, known.arrays) if k >= first_merged]
+        part = (segments if len(segments) else arrays)["route"][0].as_py()
+        out += [_packed(part, own)] if own.arrays else []
+        return pa.concat_tables(out) if out else pa.table(segments.select(["part", "id", "size", "payload"]))
+
+    path = run_dir(spark, job)
+    _dealt(texts, length, parts).groupBy("route").cogroup(held.groupBy("route")).applyInArrow(scan, FOUND).write.parquet(path)
+    now = [(k, r["path"], r["n_bytes"], length, parts) for k, r in enumerate(kept)] + [(len(kept), path, grown, length, parts)]
+    note = run_dir(spark, job)
+    spark.createDataFrame(now, "level int, path string, n_bytes long, length int, parts int").coalesce(1).write.parquet(note)
+    publish(spark, job, note)
+    return _without(texts, spark.read.schema(FOUND).parquet(path).where(F.col("size") >= 0))

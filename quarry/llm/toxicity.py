@@ -7,8 +7,7 @@ and characters that are not letters are ignored altogether. The kernel against
 a few hundred landmark words (Nyström's method) gives each word a vector on
 which a linear machine is trained. Because that machine is linear in the
 landmarks' triples, it folds into one weight per triple, and scoring a text is
-a single pass over its bytes. A text is as toxic as the worst word of its
-worst sentence.
+a single pass over its bytes. A text is as toxic as its worst word.
 """
 
 from __future__ import annotations

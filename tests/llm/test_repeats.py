@@ -1,9 +1,11 @@
 import random
+import uuid
 
 import pytest
 
 from quarry.llm import repeats
-from quarry.llm.repeats import remove_repeats
+from quarry.llm.repeats import remove_known_repeats, remove_repeats
+from quarry.sources.sinks import current_output
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -50,3 +52,20 @@ def test_odd_ids(spark):
     got = {(r["doc_id"], r["n_bytes"]): len(r["kept"]) for r in remove_repeats(docs).collect()}
     assert got == {(None, len(text)): 0, (2, len(text)): len(text), (5, len(text) + 1): 1}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_batches_are_compared_with_all_earlier_ones(spark):
+    draw = random.Random(2)
+    passages = [prose(draw, 14) for _ in range(5)]
+    texts = [" ".join([prose(draw, draw.randint(1, 30)), draw.choice(passages), prose(draw, 3)]) for _ in range(90)] + [None, "", "short"]
+    expected = plain_repeats(texts, 50)
+    index = f"test-{uuid.uuid4().hex}"
+    got, levels = [], []
+    for first, end in [(0, 40), (40, 50), (50, 60), (60, 61), (61, 93)]:
+        batch = documents(spark, texts[first:end], first=first)
+        got += rows(remove_known_repeats(batch, index, parts=3))
+        levels.append(spark.read.parquet(current_output(spark, f"passage-index-{index}")).count())
+    assert got == expected
+    assert levels == [1, 2, 2, 3, 1], levels
+    assert rows(remove_known_repeats(batch, index)) == expected[61:]  # sent again
+    assert remove_known_repeats(batch.limit(0), index).count() == 0

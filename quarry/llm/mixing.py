@@ -98,7 +98,8 @@ def _cut_queue(queue: DataFrame, budget: int, most_repeats: int) -> DataFrame:
             end = within.agg(F.max("finish")).first()[0] or end
             break
         end, left = r["last"], left - r["words"]
-    return packets.where(F.col("finish") <= end).groupBy("place").agg(F.max("reach").alias("reach"))
+    # Written, so that its size is known and the join with it needs no shuffle by source.
+    return settled(packets.where(F.col("finish") <= end).groupBy("place").agg(F.max("reach").alias("reach")), "mix-reach")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], most_repeats: int = 3, seed: int = 0,

@@ -113,12 +113,12 @@ def _expected(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def grow_forest(stats: np.ndarray, trees: int = 100, rows_per_tree: int = 256, seed: int = 7) -> IsolationForest:
-    """Random splits of random subsets until each row stands alone or the depth limit is reached."""
-    draw, depth = np.random.default_rng(seed), int(np.ceil(np.log2(max(2, min(rows_per_tree, len(stats))))))
-    feature, cut = np.full((trees, 2 << depth), -1), np.zeros((trees, 2 << depth))
-    for t in range(trees):
-        todo = [(0, 0, stats[draw.permutation(len(stats))[:rows_per_tree]])]
+def grow_forest(draws: list[np.ndarray], rows_per_tree: int = 256, seed: int = 7) -> IsolationForest:
+    """One tree for each array of rows: random splits until each row stands alone or the depth limit is reached."""
+    draw, depth = np.random.default_rng(seed), int(np.ceil(np.log2(max(2, min(rows_per_tree, max(map(len, draws)))))))
+    feature, cut = np.full((len(draws), 2 << depth), -1), np.zeros((len(draws), 2 << depth))
+    for t, stats in enumerate(draws):
+        todo = [(0, 0, stats)]
         while todo:
             node, level, rows = todo.pop()
             spread = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 else []
@@ -134,33 +134,49 @@ def grow_forest(stats: np.ndarray, trees: int = 100, rows_per_tree: int = 256, s
     return IsolationForest(feature, cut)
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", sample: int = 20_000) -> IsolationForest:
+def _shortest_kept(paths: DataFrame) -> float:
+    """The path length that parts good from junk rows (``path``, ``good``) at the least cost, a lost good row counting ten times.
+
+    Every row counts. Paths are summed up in steps of 0.0001, so that the driver
+    gets at most some ten thousand rows however many there are.
+    """
+    steps = paths.groupBy(F.floor(F.col("path") * 10_000).alias("step")).agg(
+        F.min("path").alias("low"), F.max("path").alias("high"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("junk"))
+    table = steps.toPandas().sort_values("step")
+    cost = np.append(0, (10 * table["good"] - table["junk"]).cumsum())
+    k = int(np.argmin(cost))
+    if k == 0:
+        return 0.0
+    last = float(table["high"].iloc[k - 1])
+    return (last + float(table["low"].iloc[k])) / 2 if k < len(table) else last + 1e-9
+
+
+def fit_quality(labelled: DataFrame, label: str = "quality", trees: int = 100, rows_per_tree: int = 256) -> IsolationForest:
     """Grow the forest and choose the shortest accepted path from rows of counts with a label (1 good, 0 junk).
 
-    At most about ``sample`` labelled rows are used, drawn by a hash of their
-    counts; rows that already break the fixed rules and rows with a NULL label
-    are not. The trees see one junk row to a hundred good ones, because a forest
-    only isolates quickly what is rare. The path length chosen makes the fewest mistakes, a good document
+    Rows that already break the fixed rules and rows with a NULL label are not
+    used. An isolation forest gives each tree its own few rows; these are drawn
+    from all labelled rows by a hash, one junk row to a hundred good ones,
+    because a forest only isolates quickly what is rare. The path length is
+    chosen on all labelled rows: it makes the fewest mistakes, a good document
     lost counting ten times a junk document kept. Without labels of both kinds
     nothing is rejected.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & ~breaks_rules()).select(*COUNTS, F.col(label).cast("int").alias("good"))
-    n = rows.count()
-    table = rows.where(F.pmod(F.xxhash64(*COUNTS), F.lit(1 << 20)) < int(min(1.0, sample / max(n, 1)) * (1 << 20))).toPandas().sort_values(COUNTS + ["good"])
+    rows = labelled.where(F.col(label).isin(0, 1) & ~breaks_rules()).withColumn("good", F.col(label) == 1)
+    n_good, n_junk = rows.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good + n_junk:
+        return IsolationForest(np.full((1, 2), -1), np.zeros((1, 2)))
+    rare = min(1.0, max(1, 0.01 * n_good) / max(1, n_junk))
+    share = min(1.0, rows_per_tree / (n_good + rare * n_junk))
+    chance = F.when(F.col("good"), share).otherwise(share * rare)
+    key = F.xxhash64(*labelled.columns)
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.pmod(F.xxhash64(key, t), F.lit(1 << 30)) < chance * (1 << 30))
+    table = rows.select(F.explode(drawn).alias("tree"), *COUNTS).toPandas().sort_values(["tree", *COUNTS])  # about trees * rows_per_tree rows
     if not len(table):
         return IsolationForest(np.full((1, 2), -1), np.zeros((1, 2)))
-    stats, good = _statistics(table[COUNTS].to_numpy(float)), table["good"].to_numpy() == 1
-    rare = np.flatnonzero(~good)[:max(1, int(0.01 * good.sum()))]
-    forest = grow_forest(stats[np.append(np.flatnonzero(good), rare)])
-    if good.any() and not good.all():
-        paths = forest.paths(stats)
-        order = np.argsort(paths, kind="stable")
-        values = paths[order]
-        lost, caught = np.append(0, np.cumsum(good[order])), np.append(0, np.cumsum(~good[order]))
-        ends = np.append(True, np.append(values[1:] > values[:-1], True))  # a threshold cannot part equal paths
-        cost = np.where(ends, 10 * lost - caught, np.inf)
-        k = int(np.argmin(cost))
-        forest.shortest = 0.0 if k == 0 else float((values[k - 1] + values[min(k, len(values) - 1)]) / 2) + 1e-9 * (k == len(values))
+    forest = grow_forest([_statistics(t[COUNTS].to_numpy(float)) for _, t in table.groupby("tree")], rows_per_tree)
+    if n_good and n_junk:
+        forest.shortest = _shortest_kept(rows.select(isolation_path(forest).alias("path"), "good"))
     return forest
 
 

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quarry.llm.language import fit_languages, predict_language
 from quarry.llm.quality import COUNTS, breaks_rules, fit_quality, isolation_path, text_counts
@@ -55,6 +56,19 @@ def test_forest_isolates_junk(spark):
     assert counts.where(isolation_path(unlabelled) < unlabelled.shortest).count() == 0
 
 
+def test_junk_threshold_counts_every_labelled_row(spark):
+    good = (F.col("doc_id") % 9 > 0).cast("int")
+    chance = (F.pmod(F.xxhash64("doc_id"), F.lit(9999)) + 1) / 10_000
+    symbols = F.when(good == 1, -8 * F.log(chance)).otherwise(10 + 70 * chance)  # the good ones reach into the junk
+    rows = spark.range(45_000, numPartitions=4).withColumnRenamed("id", "doc_id").select(
+        "doc_id", good.alias("quality"), F.lit(10_000).alias("n_words"), F.lit(40_000).alias("word_chars"), (100 * symbols).cast("int").alias("n_symbols"),
+        F.lit(0).alias("n_dup_lines"), F.lit(0).alias("n_repeat_words")).cache()
+    forest = fit_quality(rows)
+    judged = rows.withColumn("cost", F.when(good == 1, 10).otherwise(-1)).groupBy(isolation_path(forest).alias("path")).agg(
+        F.sum("cost").alias("cost")).toPandas().sort_values("path")
+    assert judged["cost"][judged["path"] < forest.shortest].sum() == judged["cost"].cumsum().min() < 0
+
+
 def test_toxic_words_are_learned_with_gaps(spark):
     draw = random.Random(4)
     insults = ["grobnak", "vulshtik", "plomzur"]  # made up for the test

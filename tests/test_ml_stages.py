@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
+from quarry.operators import ml as ML
 from quarry.operators import extra_trees
 from quarry.operators.ml_stages import ExtraTreesClassifier, NegativesToMean
 from quarry.plans import forest_models as FM
@@ -73,3 +74,10 @@ def test_unseen_areas_beat_the_commonest_class(spark, medium):
         guess = min(others, key=lambda c: (-others[c], c))
         common += sum(r.cover_type == guess for r in rows if r.area == area)
     assert sum(r.prediction == r.cover_type for r in rows) > common
+
+
+def test_large_tables_are_spread_over_tasks(spark):
+    rows = spark.range(50_000, numPartitions=1)
+    several = ML.spread(rows, "id")
+    assert several.rdd.getNumPartitions() == 3 and several.distinct().count() == several.count() == 50_000
+    assert ML.spread(rows.limit(100), "id").rdd.getNumPartitions() == 1

@@ -93,20 +93,23 @@ def check_keys(spark: SparkSession, df: DataFrame, candidates: Sequence[Sequence
 
     ``df`` should hold distinct rows. Returns (candidate, is_superkey, is_key).
     """
-    wanted: set[tuple[str, ...]] = set()
-    for cand in candidates:
-        cand = tuple(cand)
-        wanted.add(cand)
-        if len(cand) > 1:
-            wanted.update(tuple(c for c in cand if c != drop) for drop in cand)
-    outcome = _key_outcomes(df, sorted(wanted))
-    rows = []
-    for cand in candidates:
-        cand = tuple(cand)
-        superkey = outcome[cand]
-        minimal = superkey and (len(cand) == 1 or not any(
-            outcome[tuple(c for c in cand if c != drop)] for drop in cand))
-        rows.append((",".join(cand), superkey, minimal))
+    df = df.select(*sorted({c for cand in candidates for c in cand})).checkpoint()  # read by every test
+    known: dict[frozenset[str], bool] = {}
+
+    def superkey(cols: Sequence[str]) -> bool:
+        """Tested on the rows only when no larger set failed and no smaller one is a superkey."""
+        cols = frozenset(cols)
+        if any(not holds and cols <= other for other, holds in known.items()):
+            return False
+        if not any(holds and other <= cols for other, holds in known.items()):
+            known[cols] = is_key(df, sorted(cols)).first()["is_key"]
+        return True if cols not in known else known[cols]
+
+    found = {}
+    for cand in sorted(candidates, key=len, reverse=True):
+        holds = superkey(cand)
+        found[",".join(cand)] = holds, holds and (len(cand) == 1 or not any(superkey([c for c in cand if c != drop]) for drop in cand))
+    rows = [(name, *found[name]) for name in map(",".join, candidates)]
     return spark.createDataFrame(rows, "candidate string, is_superkey boolean, is_key boolean")
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import quantified as Q
-from quarry.operators.dependencies import attribute_closure, check_keys, discover_fds, discover_keys, fd_violations
+from quarry.operators import dependencies
+from quarry.operators.dependencies import attribute_closure, check_keys, discover_fds, discover_keys, fd_violations, is_key
 from quarry.operators.ordering import global_position
 
 WINES = [(1, "A", 12.0), (2, "A", 13.5), (3, "A", 13.5), (4, "B", None), (5, "B", 11.0), (6, None, 10.0),
@@ -146,3 +147,14 @@ def test_keys_match_brute_force(spark):
     checks = {r.candidate: (r.is_superkey, r.is_key) for r in check_keys(spark, df, [["a", "c", "d"], ["c", "d"]]).collect()}
     assert checks["c,d"] == (is_key(["c", "d"]), is_key(["c", "d"]) and not is_key(["c"]) and not is_key(["d"]))
     assert checks["a,c,d"][0] == is_key(["a", "c", "d"])
+
+
+def test_keys_found_from_the_largest_set_down(spark):
+    df = spark.createDataFrame([(1, 1, None), (1, 2, None), (2, 1, 5), (2, 2, 5)], "a int, b int, c int")
+    tested = []
+    candidates = [["c"], ["a", "b", "c"], ["a", "b"], ["a", "c"], ["a"]]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dependencies, "is_key", lambda rows, cols: tested.append(cols) or is_key(rows, cols))
+        got = [tuple(r) for r in check_keys(spark, df, candidates).collect()]
+    assert got == [("c", False, False), ("a,b,c", True, False), ("a,b", True, True), ("a,c", False, False), ("a", False, False)]
+    assert ["c"] not in tested  # a and c together are no key

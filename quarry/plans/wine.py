@@ -633,7 +633,7 @@ def wine_fd_discovery(spark: SparkSession, base: str, max_lhs: int = 2) -> DataF
 
 def wine_sales_dependencies(spark: SparkSession, base: str, max_lhs: int = 4) -> DataFrame:
     """Every minimal dependency between the ledger's columns with up to four columns on the left, and its evidence."""
-    return minimal_dependencies(_sales(spark, base).select(*LEDGER_COLUMNS).distinct(), LEDGER_COLUMNS, max_lhs)
+    return minimal_dependencies(_sales(spark, base).select(*LEDGER_COLUMNS), LEDGER_COLUMNS, max_lhs)
 
 
 def wine_key_discovery(spark: SparkSession, base: str, max_size: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from quarry.operators import dependency_search
 from quarry.operators.dependency_search import minimal_dependencies
 from quarry.plans import wine
 from quarry.sources import read_table
@@ -36,6 +37,15 @@ def test_dependencies_match_brute_force(spark, sample, sets_per_job):
         assert sorted((tuple(r.lhs), r.rhs, r.evidence) for r in got) == plain_dependencies(rows, df.columns, 4)
 
 
+@pytest.mark.parametrize("most_rows", [0, 2_000_000])
+def test_repeated_rows_count_once_however_rows_are_dealt(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(dependency_search, "MOST_ROWS", most_rows)
+    rows = {(k, k % 5, k % 5 % 2, None if k % 3 else k) for k in range(30)}
+    df = spark.createDataFrame([*rows, *rows], "a int, b int, c int, d int")
+    got = minimal_dependencies(df, df.columns, 3).collect()
+    assert sorted((tuple(r.lhs), r.rhs, r.evidence) for r in got) == plain_dependencies(rows, df.columns, 3)
+
+
 def test_ledger_dependencies(spark, odd):
     rows = {tuple(r) for r in read_table(spark, odd, "wine_sales").select(*wine.LEDGER_COLUMNS).collect()}
     got = wine.wine_sales_dependencies(spark, odd, 3).collect()

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.ml import Pipeline
 
+from quarry.operators import ml as ML
 from quarry.plans import campaign_models, web, wine
 from tests.compare import assert_same
 
@@ -44,3 +46,15 @@ def test_ad_contacts_from_files(spark, tmp_path):
     (tmp_path / "14.html").write_text("<h1>Listing</h1>")
     got = sorted(map(tuple, web.ad_contacts(read_pages(spark, str(tmp_path))).collect()))
     assert got == [(12, "Gorli\nFeve", "a & b", "06 12 34 56 78"), (13, None, None, None)]
+
+
+def test_higher_word_thresholds_keep_a_part_of_the_widest_features(spark):
+    texts = ["red boat", "red boat sail", "red sail sail", "red kite", "blue kite", "blue moon"]
+    rows = spark.createDataFrame([(t, "FR", "EUR", k + 1, k + 2, k + 3.0, k % 2) for k, t in enumerate(texts)],
+                                 "text string, country2 string, currency2 string, days_campaign int, hours_prepa int, goal double, final_status int")
+    widest, all_x = campaign_models._widest_features((rows, rows.limit(0)), 1)
+    for min_df in (1, 2, 3):
+        fitted = Pipeline(stages=ML.text_features(min_df=float(min_df))).fit(rows).transform(rows).orderBy("goal").collect()
+        kept = sorted(campaign_models._with_min_df(widest, all_x[0], min_df).collect(), key=lambda r: r["features"][-1])
+        assert [sorted(r["features"].toArray()) for r in kept] == [sorted(r["features"].toArray()) for r in fitted]
+        assert campaign_models._with_min_df(widest, all_x[1], min_df).count() == 0
